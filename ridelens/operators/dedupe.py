@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import os
+import posixpath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.columns import TRIP_COLUMNS
+from ridelens.session import list_names, path_exists
 
 
 def drop_exact_repeats(trips: DataFrame) -> DataFrame:
@@ -41,42 +42,38 @@ def latest_per_ride(trips: DataFrame) -> DataFrame:
     return best.select("_row.*")
 
 
-def _versions(target: str) -> list[str]:
-    base = target[len("file:"):] if target.startswith("file:") else target
-    if not os.path.isdir(base):
-        return []
-    done = []
-    for name in sorted(os.listdir(base)):
-        if name.startswith("v") and os.path.exists(os.path.join(base, name, "_SUCCESS")):
-            done.append(name)
-    return done
+def _versions(spark: SparkSession, target: str) -> list[str]:
+    return [
+        name for name in list_names(spark, target)
+        if name.startswith("v") and path_exists(spark, posixpath.join(target, name, "_SUCCESS"))
+    ]
 
 
-def current_version(target: str) -> str | None:
+def current_version(spark: SparkSession, target: str) -> str | None:
     """Folder of the newest complete version of a merge target, or None."""
-    versions = _versions(target)
-    return os.path.join(target, versions[-1]) if versions else None
+    versions = _versions(spark, target)
+    return posixpath.join(target, versions[-1]) if versions else None
 
 
 def merge_latest_into(spark: SparkSession, updates: DataFrame, target: str) -> DataFrame:
     """Merge ``updates`` into the one-row-per-ride table at ``target`` and return the new table.
 
     Each merge writes a complete new version folder (``v000001`` ...); a
-    version counts only once Spark has committed it, so a merge stopped
-    half-way leaves the previous version current and can simply be run
-    again. The merged rows equal ``latest_per_ride`` of old and new rows
-    together. Versions are written in order, never overwritten.
+    version counts only once Spark has committed it (its ``_SUCCESS``
+    marker), so a merge stopped half-way leaves the previous version
+    current and can simply be run again. The merged rows equal
+    ``latest_per_ride`` of old and new rows together, so re-applying the
+    same updates changes nothing. Versions are added, never overwritten.
     """
-    current = current_version(target)
+    current = current_version(spark, target)
     rows = updates.select(*TRIP_COLUMNS)
     if current is not None:
         rows = spark.read.parquet(current).select(*TRIP_COLUMNS).unionByName(rows)
     merged = latest_per_ride(rows)
-    existing = _versions(target)
-    number = int(existing[-1][1:]) + 1 if existing else 1
-    base = target[len("file:"):] if target.startswith("file:") else target
-    while os.path.exists(os.path.join(base, f"v{number:06d}")):
+    taken = set(list_names(spark, target))
+    number = len(taken) + 1
+    while f"v{number:06d}" in taken:
         number += 1
-    out = os.path.join(target, f"v{number:06d}")
+    out = posixpath.join(target, f"v{number:06d}")
     merged.write.parquet(out)
     return spark.read.parquet(out)

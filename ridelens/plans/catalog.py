@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ridelens.plans import durations, records, trip_tables, usage
+from ridelens.plans import durations, raw_files, records, trip_tables, usage
 
 QUERIES = {
     # trip tables and their audits
@@ -71,3 +71,10 @@ QUERIES = {
     "station_daily_starts": usage.station_daily_starts,
     "station_usage_by_rider": usage.station_usage_by_rider,
 }
+
+QUERIES.update({
+    "load_trip_files": raw_files.load_trip_files,
+    "trip_file_audit": raw_files.trip_file_audit,
+    "malformed_trip_lines": raw_files.malformed_trip_lines,
+    "ingest_trip_files_incremental": raw_files.ingest_trip_files_incremental,
+})
