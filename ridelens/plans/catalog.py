@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ridelens.plans import durations, raw_files, records, trip_tables, usage
+from ridelens.plans import analysis, durations, modelling, raw_files, records, streams, trip_tables, usage
 
 QUERIES = {
     # trip tables and their audits
@@ -78,3 +78,21 @@ QUERIES.update({
     "malformed_trip_lines": raw_files.malformed_trip_lines,
     "ingest_trip_files_incremental": raw_files.ingest_trip_files_incremental,
 })
+
+QUERIES.update({
+    "stream_clean_trips_append": streams.stream_clean_trips_append,
+    "stream_hourly_rides": streams.stream_hourly_rides,
+    "stream_station_starts": streams.stream_station_starts,
+    "stream_dedupe_trips": streams.stream_dedupe_trips,
+    "stream_upsert_trips": streams.stream_upsert_trips,
+})
+
+QUERIES.update({
+    "approx_duration_quantiles": modelling.approx_duration_quantiles,
+    "approx_distinct_routes_by_month": modelling.approx_distinct_routes_by_month,
+    "approx_top_start_stations": modelling.approx_top_start_stations,
+    "rider_type_classifier": modelling.rider_type_classifier,
+    "dockless_start_hotspots": modelling.dockless_start_hotspots,
+    "nearest_station_lookup": modelling.nearest_station_lookup,
+    "rider_usage_analysis": analysis.rider_usage_analysis,
+})
