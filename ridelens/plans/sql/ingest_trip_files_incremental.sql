@@ -3,12 +3,12 @@ WITH sel AS (
     FROM trip_lines WHERE regexp_matches(file_name, 'data.*csv')
 ),
 hdr AS (
-    SELECT file_name, list_transform(regexp_extract_all(text, '(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)', 1), lambda t: CASE WHEN (CASE WHEN length(t) >= 2 AND starts_with(t, '"') AND ends_with(t, '"') THEN replace(substr(t, 2, length(t) - 2), '""', '"') ELSE trim(t, ' ') END) = '' OR (CASE WHEN length(t) >= 2 AND starts_with(t, '"') AND ends_with(t, '"') THEN replace(substr(t, 2, length(t) - 2), '""', '"') ELSE trim(t, ' ') END) = 'NA' THEN NULL ELSE (CASE WHEN length(t) >= 2 AND starts_with(t, '"') AND ends_with(t, '"') THEN replace(substr(t, 2, length(t) - 2), '""', '"') ELSE trim(t, ' ') END) END) AS names
+    SELECT file_name, list_transform(regexp_extract_all(',' || text, ',("[^"]*(?:""[^"]*)*"|[^,]*)', 1), lambda t: CASE WHEN (CASE WHEN length(t) >= 2 AND starts_with(t, '"') AND ends_with(t, '"') THEN replace(substr(t, 2, length(t) - 2), '""', '"') ELSE trim(t, ' ') END) = '' OR (CASE WHEN length(t) >= 2 AND starts_with(t, '"') AND ends_with(t, '"') THEN replace(substr(t, 2, length(t) - 2), '""', '"') ELSE trim(t, ' ') END) = 'NA' THEN NULL ELSE (CASE WHEN length(t) >= 2 AND starts_with(t, '"') AND ends_with(t, '"') THEN replace(substr(t, 2, length(t) - 2), '""', '"') ELSE trim(t, ' ') END) END) AS names
     FROM sel WHERE line_no = 1
 ),
 dat AS (
     SELECT s.file_name, s.line_no, s.line, h.names,
-           list_transform(regexp_extract_all(s.text, '(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)', 1), lambda t: CASE WHEN (CASE WHEN length(t) >= 2 AND starts_with(t, '"') AND ends_with(t, '"') THEN replace(substr(t, 2, length(t) - 2), '""', '"') ELSE trim(t, ' ') END) = '' OR (CASE WHEN length(t) >= 2 AND starts_with(t, '"') AND ends_with(t, '"') THEN replace(substr(t, 2, length(t) - 2), '""', '"') ELSE trim(t, ' ') END) = 'NA' THEN NULL ELSE (CASE WHEN length(t) >= 2 AND starts_with(t, '"') AND ends_with(t, '"') THEN replace(substr(t, 2, length(t) - 2), '""', '"') ELSE trim(t, ' ') END) END) AS vals
+           list_transform(regexp_extract_all(',' || s.text, ',("[^"]*(?:""[^"]*)*"|[^,]*)', 1), lambda t: CASE WHEN (CASE WHEN length(t) >= 2 AND starts_with(t, '"') AND ends_with(t, '"') THEN replace(substr(t, 2, length(t) - 2), '""', '"') ELSE trim(t, ' ') END) = '' OR (CASE WHEN length(t) >= 2 AND starts_with(t, '"') AND ends_with(t, '"') THEN replace(substr(t, 2, length(t) - 2), '""', '"') ELSE trim(t, ' ') END) = 'NA' THEN NULL ELSE (CASE WHEN length(t) >= 2 AND starts_with(t, '"') AND ends_with(t, '"') THEN replace(substr(t, 2, length(t) - 2), '""', '"') ELSE trim(t, ' ') END) END) AS vals
     FROM sel s LEFT JOIN hdr h USING (file_name)
     WHERE s.line_no > 1
 ),
