@@ -112,11 +112,13 @@ def ingest_new_trip_files(
     while True:
         done = loaded_files(spark, target).select("file_name")
         names = lines.where(is_trip_file("file_name")).select("file_name").distinct()
-        batch_files = names.join(done, "file_name", "left_anti").orderBy("file_name").limit(max_files_per_batch)
-        batch_files = batch_files.cache()
-        if batch_files.isEmpty():
-            batch_files.unpersist()
+        pending = names.join(done, "file_name", "left_anti").orderBy("file_name").limit(max_files_per_batch)
+        # The batch is fixed by name before anything is written, so every later
+        # step sees the same files even if lines or the log change meanwhile.
+        chosen = [r.file_name for r in pending.collect()]
+        if not chosen:
             return ingested_table(spark, target)
+        batch_files = spark.createDataFrame([(n,) for n in chosen], "file_name string")
         batch = _next_batch(spark, target)
         fresh = lines.join(F.broadcast(batch_files), "file_name", "left_semi")
         cleaned = clean_trips(enrich_trips(load_trip_files(fresh)), stations)
@@ -125,4 +127,3 @@ def ingest_new_trip_files(
         if fail_before_commit:
             raise RuntimeError("ingest stopped before its file log entry")
         batch_files.coalesce(1).write.parquet(posixpath.join(target, LOG, f"batch={batch}"))
-        batch_files.unpersist()
