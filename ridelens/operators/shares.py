@@ -27,7 +27,11 @@ def with_totals(counts: DataFrame, scope: Sequence[str] = (), count: str = "coun
     totals = counts.groupBy(*scope).agg(F.sum(count).alias("_total"))
     if not scope:
         return counts.crossJoin(F.broadcast(totals))
-    return counts.join(totals, scope, "inner")
+    # Null-safe keys, so a group whose scope value is null keeps its total.
+    totals = totals.select(*[F.col(c).alias(f"_scope_{c}") for c in scope], "_total")
+    on = [counts[c].eqNullSafe(totals[f"_scope_{c}"]) for c in scope]
+    joined = counts.join(totals, on, "inner")
+    return joined.drop(*[f"_scope_{c}" for c in scope])
 
 
 def share_table(df: DataFrame, keys: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:

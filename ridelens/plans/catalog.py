@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ridelens.plans import analysis, durations, modelling, raw_files, records, streams, trip_tables, usage
+from ridelens.plans import analysis, durations, modelling, planning, raw_files, records, streams, trip_tables, usage
 
 QUERIES = {
     # trip tables and their audits
@@ -96,3 +96,11 @@ QUERIES.update({
     "nearest_station_lookup": modelling.nearest_station_lookup,
     "rider_usage_analysis": analysis.rider_usage_analysis,
 })
+
+QUERIES.update({
+    # rebalancing, pricing and the membership campaign
+    "station_net_flow": planning.station_net_flow,
+    "ride_length_bands": planning.ride_length_bands,
+    "casual_weekend_routes": planning.casual_weekend_routes,
+    "member_conversion_candidates": planning.member_conversion_candidates,
+})
