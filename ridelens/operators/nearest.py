@@ -1,95 +1,126 @@
 """Nearest directory station to a point, exactly, by great-circle distance.
 
-Trips are first reduced to their distinct start points (dockless points
-are rounded, so there are few); each point is then matched against the
-station list in vectorised batches inside ``mapInPandas``; finally the
-answer is joined back to the trips, a join adaptive execution turns into
-a broadcast once it has measured the answers. The station list is a fixed, small
-table; its size is checked before it is shipped to the tasks, and larger
-lists are split into blocks whose per-point winners are reduced by one
-more aggregation, so the result stays exact at any size.
+Trips are first reduced to their distinct start points. Points and
+stations are placed on the unit sphere and bucketed into cubes of a 3-D
+grid; each point meets only the stations in its own and the 26 adjacent
+cubes, through an equi-join on the cube numbers against the size-checked,
+broadcast station list. A station outside those 27 cubes lies at least one
+cube edge away in a straight line (chord) from the point, so a best
+candidate closer than one edge is the true nearest station. Points not yet
+proven so (far from every station) go round again on a grid with cubes
+four times larger, until the cubes span the sphere and every station is a
+candidate. The distinct points, and after each round the points still
+open, are written to the shared checkpoint folder, so every round reads
+stored points, never the trips or an earlier round's plan.
+
+Chord length and great-circle distance grow together, so the station
+with the shortest chord is the one with the shortest distance; ties go to
+the lowest station id.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
+import itertools
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ridelens.columns import EARTH_RADIUS_M
+from ridelens.functions import haversine_m
+from ridelens.session import write_table
 
-# Stations shipped to every task at once; larger directories are split into blocks.
-STATION_BLOCK = 50_000
-# Points handled per vectorised step (points x stations distances in memory).
-POINT_BATCH = 2_000
-
-_OUT = T.StructType([
-    T.StructField("point_lat", T.DoubleType()),
-    T.StructField("point_lng", T.DoubleType()),
-    T.StructField("station_id", T.LongType()),
-    T.StructField("station_name", T.StringType()),
-    T.StructField("distance_m", T.DoubleType()),
-])
-
-
-def _nearest_in_block(ids, names, lats, lngs, radius: float = EARTH_RADIUS_M, batch_size: int = POINT_BATCH):
-    # Stations arrive sorted by id, so argmin's first minimum is the lowest id.
-    # The task function uses numpy and pandas only, so executors need nothing else.
-    def distance(lat1, lng1, lat2, lng2):
-        p1, p2 = np.radians(lat1), np.radians(lat2)
-        a = np.sin(np.radians(lat2 - lat1) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(np.radians(lng2 - lng1) / 2) ** 2
-        a = np.minimum(a, 1.0)
-        return 2 * radius * np.arctan2(np.sqrt(a), np.sqrt(1 - a))
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for start in range(0, len(pdf), batch_size):
-                part = pdf.iloc[start:start + batch_size]
-                plat = part["point_lat"].to_numpy()[:, None]
-                plng = part["point_lng"].to_numpy()[:, None]
-                d = distance(plat, plng, lats[None, :], lngs[None, :])
-                best = np.argmin(d, axis=1)
-                yield pd.DataFrame({
-                    "point_lat": part["point_lat"].to_numpy(),
-                    "point_lng": part["point_lng"].to_numpy(),
-                    "station_id": ids[best],
-                    "station_name": names[best],
-                    "distance_m": d[np.arange(len(part)), best],
-                })
-    return run
-
-
-def nearest_stations(points: DataFrame, directory: DataFrame) -> DataFrame:
-    """For each distinct (point_lat, point_lng), the nearest station; ties to the lowest id."""
-    stations = directory.select("station_id", "station_name", "latitude", "longitude").where(
-        F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+# Cube edge of the first round, in metres of straight-line distance.
+FIRST_CUBE_M = 500.0
+# Each further round multiplies the cube edge by this factor.
+CUBE_GROWTH = 4.0
+# Station lists up to this many rows are broadcast to the point join.
+MAX_BROADCAST_STATIONS = 2_000_000
+
+# The 27 cube offsets of a cube and its neighbours.
+_NEIGHBOURS = list(itertools.product((-1, 0, 1), repeat=3))
+_AXES = ("x", "y", "z")
+
+
+def _unit_vector(lat: Column, lng: Column, prefix: str) -> list[Column]:
+    phi, lmb = F.radians(lat), F.radians(lng)
+    return [
+        (F.cos(phi) * F.cos(lmb)).alias(f"{prefix}x"),
+        (F.cos(phi) * F.sin(lmb)).alias(f"{prefix}y"),
+        F.sin(phi).alias(f"{prefix}z"),
+    ]
+
+
+def _cube(value: str, edge: float) -> Column:
+    return F.floor(F.col(value) / F.lit(edge)).cast("long")
+
+
+def _chord(prefix_a: str, prefix_b: str) -> Column:
+    return F.sqrt(sum(F.pow(F.col(f"{prefix_a}{a}") - F.col(f"{prefix_b}{a}"), 2) for a in _AXES))
+
+
+def _round(points: DataFrame, stations: DataFrame, edge: float, broadcast: bool) -> DataFrame:
+    """Best candidate per point among the stations of the point's 27 neighbouring cubes."""
+    cubes = stations.select("*", *[_cube(f"s{a}", edge).alias(f"c{a}") for a in _AXES])
+    if broadcast:
+        cubes = F.broadcast(cubes)
+    offsets = F.array(*[
+        F.struct(*[F.lit(d).alias(f"d{a}") for a, d in zip(_AXES, off)]) for off in _NEIGHBOURS
+    ])
+    probes = points.select("*", F.inline(offsets)).select(
+        "point_lat", "point_lng", "px", "py", "pz",
+        *[(_cube(f"p{a}", edge) + F.col(f"d{a}")).alias(f"c{a}") for a in _AXES],
     )
-    total = stations.count()
-    blocks = max(1, -(-total // STATION_BLOCK))
-    answers = None
-    for block in range(blocks):
-        part = stations.orderBy("station_id").offset(block * STATION_BLOCK).limit(STATION_BLOCK)
-        local = part.toPandas()
-        fn = _nearest_in_block(
-            local["station_id"].to_numpy(dtype=np.int64),
-            local["station_name"].to_numpy(dtype=object),
-            local["latitude"].to_numpy(dtype=float),
-            local["longitude"].to_numpy(dtype=float),
-        )
-        found = points.mapInPandas(fn, _OUT)
-        answers = found if answers is None else answers.unionByName(found)
-    if blocks == 1:
-        return answers
-    best = answers.groupBy("point_lat", "point_lng").agg(
-        F.min_by(F.struct("station_id", "station_name", "distance_m"), F.struct("distance_m", "station_id")).alias("b")
+    pairs = probes.join(cubes, [f"c{a}" for a in _AXES], "inner").select(
+        "point_lat", "point_lng", "station_id", "station_name",
+        haversine_m("point_lat", "point_lng", "latitude", "longitude").alias("distance_m"),
+        _chord("p", "s").alias("chord"),
+    )
+    best = pairs.groupBy("point_lat", "point_lng").agg(
+        F.min_by(F.struct("station_id", "station_name", "distance_m", "chord"),
+                 F.struct("distance_m", "station_id")).alias("b")
     )
     return best.select("point_lat", "point_lng", "b.*")
 
 
+def nearest_stations(points: DataFrame, directory: DataFrame, first_cube_m: float = FIRST_CUBE_M,
+                     max_broadcast_stations: int = MAX_BROADCAST_STATIONS) -> DataFrame:
+    """For each distinct (point_lat, point_lng), the nearest station; ties to the lowest id."""
+    spark = points.sparkSession
+    stations = directory.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+        "station_id", "station_name", "latitude", "longitude",
+        *_unit_vector(F.col("latitude"), F.col("longitude"), "s"),
+    )
+    broadcast = stations.count() <= max_broadcast_stations
+    pending = write_table(
+        points.select("point_lat", "point_lng", *_unit_vector(F.col("point_lat"), F.col("point_lng"), "p")),
+        spark, "nearest_points",
+    )
+    edge = first_cube_m / EARTH_RADIUS_M
+    answers = []
+    while True:
+        best = _round(pending, stations, edge, broadcast)
+        # Cubes of edge 2 or more hold the whole sphere in 27 cubes: all is proven.
+        final = edge >= 2.0
+        # A hair under one edge, so rounding in the chord cannot pass a tie.
+        proven = best if final else best.where(F.col("chord") < F.lit(edge * (1.0 - 1e-9)))
+        answers.append(proven.drop("chord"))
+        if final:
+            break
+        # The points still open are written, so each round's plan starts from
+        # stored points instead of repeating every earlier round.
+        pending = write_table(
+            pending.join(proven.select("point_lat", "point_lng"), ["point_lat", "point_lng"], "left_anti"),
+            spark, "nearest_points",
+        )
+        if pending.isEmpty():
+            break
+        edge *= CUBE_GROWTH
+    result = answers[0]
+    for more in answers[1:]:
+        result = result.unionByName(more)
+    return result
+
+
 def nearest_station_lookup(trips: DataFrame, directory: DataFrame) -> DataFrame:
     """Trips without a start name but with a start point, with the nearest station and its distance."""
     wanted = trips.where(

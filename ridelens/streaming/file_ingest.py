@@ -105,7 +105,8 @@ def ingest_new_trip_files(
     """Load, clean and append the trip files of ``lines`` not yet in the file log.
 
     New files are taken in name order, up to ``max_files_per_batch`` per
-    batch, until none is left. Returns the whole ingested table.
+    batch, until none of those pending at the start of a batch is left.
+    Returns the whole ingested table.
     ``fail_before_commit`` stops after the first batch's data is written
     and before its log entry, as a crash would.
     """
@@ -127,3 +128,7 @@ def ingest_new_trip_files(
         if fail_before_commit:
             raise RuntimeError("ingest stopped before its file log entry")
         batch_files.coalesce(1).write.parquet(posixpath.join(target, LOG, f"batch={batch}"))
+        if len(chosen) < max_files_per_batch:
+            # Every pending file was in this batch; files arriving since are
+            # left to the next run rather than scanned for again now.
+            return ingested_table(spark, target)

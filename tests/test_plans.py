@@ -32,6 +32,7 @@ def test_trip_filters_reach_the_scan(spark, sf001):
     assert "ReadSchema: struct<ride_id:string,member_casual:string>" in text
 
 
-def test_nearest_lookup_python_only_on_distinct_points(spark, sf001):
+def test_nearest_lookup_runs_without_python_or_pairs(spark, sf001):
     text = plan_text(modelling.nearest_station_lookup(spark, sf001))
-    assert text.count("MapInPandas") == 1
+    for node in ("MapInPandas", "BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert node not in text
