@@ -103,4 +103,5 @@ QUERIES.update({
     "ride_length_bands": planning.ride_length_bands,
     "casual_weekend_routes": planning.casual_weekend_routes,
     "member_conversion_candidates": planning.member_conversion_candidates,
+    "station_dock_pressure": planning.station_dock_pressure,
 })

@@ -1,6 +1,6 @@
 """Reports for fleet rebalancing, pricing and the membership campaign.
 
-All four read the cleaned trips and reduce them with grouped aggregations
+All of them read the cleaned trips and reduce them with grouped aggregations
 whose keys are bounded by the station list and the calendar, so each task
 combines its rows before the shuffle and a station holding a large part of
 the trips still sends at most one row per key and task.
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ridelens.columns import CASUAL, UNKNOWN_STATION_NAME
 from ridelens.operators.shares import share_table
 from ridelens.plans.pipeline import cleaned
+from ridelens.sources.tables import read_station_directory
 
 RIDER = "member_casual"
 START = "start_station_name"
@@ -26,10 +27,24 @@ WEEKEND_DAYS = ["Saturday", "Sunday"]
 # the last band is open-ended.
 LENGTH_BANDS = [(10.0, "under 10"), (30.0, "10-30"), (60.0, "30-60"), (None, "over 60")]
 
+# Station lists up to this many names are broadcast to the dock-pressure join.
+MAX_BROADCAST_STATION_NAMES = 1_000_000
+
 # Start hours counted as commute hours: the morning and evening peaks.
 COMMUTE_HOURS = ["06", "07", "08", "09", "16", "17", "18", "19"]
 
 
+def _stops(trips: DataFrame, keep: list[str]) -> DataFrame:
+    """Each trip as two stops: leaving its start station in its start hour, arriving at its end in its end hour."""
+    stops = F.array(
+        F.struct(F.col(START).alias("station_name"), F.to_date("started_at").alias("date"),
+                 F.col("hour").alias("hour"), F.lit(1).alias("leaving"), F.lit(0).alias("arriving")),
+        F.struct(F.col(END).alias("station_name"), F.to_date("ended_at").alias("date"),
+                 F.col("hour_end").alias("hour"), F.lit(0).alias("leaving"), F.lit(1).alias("arriving")),
+    )
+    return trips.select(*keep, F.inline(stops))
+
+
 def station_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bikes arriving minus bikes leaving per station, day, hour and rider type.
 
@@ -39,14 +54,7 @@ def station_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     station-hour that fills up, a negative one a station-hour that empties.
     Each trip becomes two stops, added up by one aggregation.
     """
-    trips = cleaned(spark, data_dir)
-    stops = F.array(
-        F.struct(F.col(START).alias("station_name"), F.to_date("started_at").alias("date"),
-                 F.col("hour").alias("hour"), F.lit(1).alias("leaving"), F.lit(0).alias("arriving")),
-        F.struct(F.col(END).alias("station_name"), F.to_date("ended_at").alias("date"),
-                 F.col("hour_end").alias("hour"), F.lit(0).alias("leaving"), F.lit(1).alias("arriving")),
-    )
-    flows = trips.select(RIDER, F.inline(stops)).groupBy("station_name", "date", "hour", RIDER).agg(
+    flows = _stops(cleaned(spark, data_dir), [RIDER]).groupBy("station_name", "date", "hour", RIDER).agg(
         F.sum("leaving").cast("bigint").alias("departures"),
         F.sum("arriving").cast("bigint").alias("arrivals"),
     )
@@ -157,3 +165,46 @@ def member_conversion_candidates(spark: SparkSession, data_dir: str, min_days: i
         F.col("top.trips").cast("bigint").alias("top_route_trips"),
         F.col("top.days").cast("bigint").alias("top_route_days"),
     )
+
+
+def station_dock_pressure(spark: SparkSession, data_dir: str,
+                          max_broadcast_names: int = MAX_BROADCAST_STATION_NAMES) -> DataFrame:
+    """Per station, day and hour: the bikes gained since midnight against the docks in service.
+
+    ``running_net`` adds up arrivals minus departures (all riders) over the
+    day's hours so far, taking the station as balanced at midnight, when
+    rebalancing crews reset it. Docks come from the station list by name;
+    where several listed stations share a name their docks in service are
+    added, since trips under that name cannot be told apart. ``pressure``
+    is ``running_net`` over those docks, and ``flag`` is ``overflow`` when
+    the gain reaches the docks, ``empty`` when the loss does. Stations
+    missing from the list, or with no docks in service, keep null docks,
+    pressure and flag.
+
+    The running sum is a window over one station's day (at most 24 rows);
+    the docks per name are a small table joined by broadcast after a
+    row-count check, so the hourly flows never shuffle for the join.
+    """
+    hourly = _stops(cleaned(spark, data_dir), []).groupBy("station_name", "date", "hour").agg(
+        F.sum("leaving").cast("bigint").alias("departures"),
+        F.sum("arriving").cast("bigint").alias("arrivals"),
+    )
+    day = Window.partitionBy("station_name", "date").orderBy("hour").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    running = hourly.select(
+        "*", (F.col("arrivals") - F.col("departures")).alias("net_flow"),
+        F.sum(F.col("arrivals") - F.col("departures")).over(day).cast("bigint").alias("running_net"),
+    )
+    docks = read_station_directory(spark, data_dir).groupBy(F.col("station_name").alias("_dock_name")).agg(
+        F.sum("docks_in_service").cast("bigint").alias("docks_in_service"))
+    if docks.count() <= max_broadcast_names:
+        docks = F.broadcast(docks)
+    joined = running.join(docks, running["station_name"] == docks["_dock_name"], "left")
+    has_docks = F.col("docks_in_service") > 0
+    pressure = F.when(has_docks, F.col("running_net") / F.col("docks_in_service"))
+    flag = (F.when(has_docks & (F.col("running_net") >= F.col("docks_in_service")), F.lit("overflow"))
+            .when(has_docks & (-F.col("running_net") >= F.col("docks_in_service")), F.lit("empty")))
+    return joined.select(
+        "station_name", "date", "hour", "departures", "arrivals", "net_flow", "running_net",
+        "docks_in_service", pressure.alias("pressure"), flag.alias("flag"),
+    )

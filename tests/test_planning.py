@@ -153,3 +153,43 @@ def test_conversion_candidates_need_repeated_commutes(spark, folder):
     assert planning.member_conversion_candidates(spark, folder, min_days=4).count() == 0
     both = planning.member_conversion_candidates(spark, folder, min_days=2).collect()
     assert [tuple(r) for r in both] == [("Alder", 2, 7, "Birch", 5, 3)]
+
+
+@pytest.fixture(scope="module")
+def tight_folder(spark, tmp_path_factory):
+    """The same trips with few docks: Alder has 1, Birch is listed twice (1 + 1), Cedar has none in service."""
+    path = str(tmp_path_factory.mktemp("docks"))
+    spark.createDataFrame(_rows(), TRIP_DDL).coalesce(1).write.parquet(os.path.join(path, "trip_records.parquet"))
+    docks = {1: 1, 2: 1, 3: 0}
+    stations = [(i, name, 15, docks[i], "In Service" if docks[i] else "Not In Service", lat, lng, None)
+                for name, (i, lat, lng) in STATIONS.items()]
+    stations.append((5, "Birch", 15, 1, "In Service", 41.94, -87.66, None))
+    spark.createDataFrame(
+        stations, "station_id bigint, station_name string, total_docks int, docks_in_service int, status string, "
+        "latitude double, longitude double, location string",
+    ).coalesce(1).write.parquet(os.path.join(path, "station_directory.parquet"))
+    return path
+
+
+def test_dock_pressure_runs_the_day_and_flags_against_docks(spark, tight_folder):
+    hourly = defaultdict(lambda: [0, 0])
+    for start, end, t0, t1, _, _ in _clean():
+        hourly[(start, t0.date(), f"{t0.hour:02d}")][0] += 1
+        hourly[(end, t1.date(), f"{t1.hour:02d}")][1] += 1
+    docks = {"Alder": 1, "Birch": 2, "Cedar": 0}
+    expected = {}
+    for (station, date, hour), (dep, arr) in hourly.items():
+        running = sum(a - d for (s, dt_, h), (d, a) in hourly.items() if s == station and dt_ == date and h <= hour)
+        n = docks.get(station)
+        flag = None
+        if n:
+            flag = "overflow" if running >= n else "empty" if -running >= n else None
+        expected[(station, date, hour)] = (dep, arr, arr - dep, running, n, running / n if n else None, flag)
+    got = {(r.station_name, r.date, r.hour): (r.departures, r.arrivals, r.net_flow, r.running_net,
+                                              r.docks_in_service, r.pressure, r.flag)
+           for r in planning.station_dock_pressure(spark, tight_folder).collect()}
+    assert got == expected
+    flags = {v[-1] for v in got.values()}
+    assert {"overflow", "empty"} <= flags
+    # The placeholder station of dockless ends is not in the list: no docks, no flag.
+    assert all(v[4] is None and v[6] is None for k, v in got.items() if k[0] == "E_station")
