@@ -145,7 +145,8 @@ def member_conversion_candidates(spark: SparkSession, data_dir: str, min_days: i
         & (F.col(END) != UNKNOWN_STATION_NAME)
     )
     # One aggregation with a distinct count: each task first reduces its rows
-    # to distinct (route, date) pairs, then one shuffle by route finishes both.
+    # to distinct (route, date) pairs with their trips; those pairs shuffle by
+    # route and date, then by route, so a hot route never sends raw trips.
     routes = (
         commutes.groupBy(START, END)
         .agg(F.count_distinct(F.to_date("started_at")).alias("days"), F.count(F.lit(1)).alias("trips"))

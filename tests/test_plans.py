@@ -2,7 +2,7 @@
 
 import pytest
 
-from ridelens.plans import durations, modelling, pipeline, usage
+from ridelens.plans import durations, modelling, pipeline, planning, usage
 
 
 def plan_text(df) -> str:
@@ -12,6 +12,8 @@ def plan_text(df) -> str:
 @pytest.mark.parametrize("query", [
     durations.duration_summary, durations.segment_outlier_routes, durations.hinge_outliers_all_segments,
     usage.monthly_median_pivot, usage.hourly_share, usage.station_usage_by_rider,
+    planning.station_net_flow, planning.ride_length_bands, planning.casual_weekend_routes,
+    planning.member_conversion_candidates, planning.station_dock_pressure,
 ])
 def test_reports_run_without_python(spark, sf001, query):
     text = plan_text(query(spark, sf001))
@@ -36,3 +38,13 @@ def test_nearest_lookup_runs_without_python_or_pairs(spark, sf001):
     text = plan_text(modelling.nearest_station_lookup(spark, sf001))
     for node in ("MapInPandas", "BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in text
+
+
+def test_weekend_routes_rank_by_per_task_top_k(spark, sf001):
+    text = plan_text(planning.casual_weekend_routes(spark, sf001))
+    assert "TakeOrderedAndProject" in text
+
+
+def test_dock_pressure_broadcasts_docks(spark, sf001):
+    text = plan_text(planning.station_dock_pressure(spark, sf001))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
