@@ -106,14 +106,12 @@ def nearest_stations(points: DataFrame, directory: DataFrame, first_cube_m: floa
         answers.append(proven.drop("chord"))
         if final:
             break
+        still_open = pending.join(proven.select("point_lat", "point_lng"), ["point_lat", "point_lng"], "left_anti")
+        if still_open.isEmpty():
+            break
         # The points still open are written, so each round's plan starts from
         # stored points instead of repeating every earlier round.
-        pending = write_table(
-            pending.join(proven.select("point_lat", "point_lng"), ["point_lat", "point_lng"], "left_anti"),
-            spark, "nearest_points",
-        )
-        if pending.isEmpty():
-            break
+        pending = write_table(still_open, spark, "nearest_points")
         edge *= CUBE_GROWTH
     result = answers[0]
     for more in answers[1:]:
