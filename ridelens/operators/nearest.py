@@ -29,8 +29,11 @@ from ridelens.columns import EARTH_RADIUS_M
 from ridelens.functions import haversine_m
 from ridelens.session import write_table
 
-# Cube edge of the first round, in metres of straight-line distance.
-FIRST_CUBE_M = 500.0
+# Cube edge of the first round, in metres of straight-line distance. Any
+# value gives exact answers; it only sets how many rounds run. Bike-share
+# stations are rarely over 2 km from a place in the service area, so most
+# points are settled in the first round, each meeting a few dozen stations.
+FIRST_CUBE_M = 2000.0
 # Each further round multiplies the cube edge by this factor.
 CUBE_GROWTH = 4.0
 # Station lists up to this many rows are broadcast to the point join.
