@@ -17,11 +17,20 @@ from pyspark.sql import SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
 
+# Version of the layout of persistent tables and their progress. A change of
+# format takes a new one, so state in an older format is never read.
+LAYOUT = "layout-2"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder of this session, creating one in local mode."""
+    """Return the configured shared checkpoint folder, creating a private one in local mode.
+
+    The configured folder is the same for every session that names it, unlike
+    ``getCheckpointDir()``, which Spark ends in a new random folder for each
+    application. Tables and progress therefore outlive the session.
+    """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get(_CONF_KEY, None) or sc.getConf().get(_CONF_KEY, None)
+    root = spark.conf.get(_CONF_KEY, None) or sc.getConf().get(_CONF_KEY, None) or sc.getCheckpointDir()
     if root:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(root)
@@ -47,7 +56,7 @@ def table_location(spark: SparkSession, name: str, source: str | None = None) ->
     restarting a stream finds its earlier progress.
     """
     root = checkpoint_root(spark)
-    base = os.path.join(root, "ridelens", name)
+    base = os.path.join(root, "ridelens", LAYOUT, name)
     if source is None:
         return base
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
