@@ -11,8 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelens.llm.line_windows import remove_repeated_lines
+from ridelens.llm.ordinal_quality import fit_quality_model, grade_columns
 from ridelens.llm.packing import pack_documents
+from ridelens.llm.similarity_join import similar_documents
 from ridelens.llm.token_store import read_token_store, write_token_store
+from ridelens.llm.warc import read_records, write_archives
 from ridelens.session import fresh_location
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -27,6 +31,12 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def training_grades(labels: DataFrame) -> DataFrame:
+    """Ratings from labels: 0 for toxic documents, 1 for other poor ones, 2 for good ones; null if unlabelled."""
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    return labels.select("doc_id", grade.alias("grade"))
+
+
 def _ids_crc32(ids: str = "ids") -> F.Column:
     return F.crc32(F.col(ids)).alias("ids_crc32")
 
@@ -43,3 +53,27 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document stands in training sequences of at most 2048 tokens."""
     pieces = pack_documents(_table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER), end_id=1, length=2048)
     return pieces.select("doc_id", "start", "length", _ids_crc32(), "doc_tokens", "sequence_id", "offset")
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without passages that an earlier document has, and the number of lines removed."""
+    found = remove_repeated_lines(_table(spark, data_dir, "documents"), report="removed_lines")
+    return found.select("doc_id", "removed_lines", "text")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of 5-word shingles and the smallest document that similarities of 0.8 lead to."""
+    return similar_documents(_table(spark, data_dir, "documents"), size=5, percent=80)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its web-archive record gives it back: payload size and digest, and what a revisit refers to."""
+    index = write_archives(_table(spark, data_dir, "pages"), fresh_location(spark, "web_archive"))
+    return read_records(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def graded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected grade (0 to 2) and the probability that it is good and not toxic."""
+    docs = _table(spark, data_dir, "documents")
+    model = fit_quality_model(docs, training_grades(_table(spark, data_dir, "labels")))
+    return docs.select("doc_id", grade_columns(docs, model).alias("grade")).select("doc_id", "grade.*")
