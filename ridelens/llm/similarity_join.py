@@ -6,10 +6,11 @@ smallest ``doc_id`` that links reach. No link is missed:
 
 1. Documents with equal sets are one class and link by definition. Only the
    class's first document goes on.
-2. N-grams are put in one order for all documents, rare ones first. Two linked
-   documents share one of their first n-grams (their *signature*: all but
-   ``percent`` of the set, and one more). A document that shares none with
-   another links with nothing.
+2. N-grams are put in one order for all documents, rare ones first. A document's
+   *signature* is its first n-grams: all but ``percent`` of the set, and a tenth
+   of the set more. Linked documents share as many n-grams of their signatures
+   as that last part of the smaller one has. A document that shares fewer with
+   all others together links with nothing.
 3. The rest are partitioned into groups of documents that share signatures,
    and groups are split until their n-grams fit in a task. The token-group
    matrix holds which groups an n-gram of the signatures occurs in.
@@ -117,7 +118,8 @@ def _sets(size: int, percent: int, frequent, whole: bool):
                 ranks, ends = _ordered(tokens, frequent.value), np.cumsum(sizes)
                 sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(tokens + np.uint64(k)))]) for k in (1, 2)]
                 digests = [(s[ends] - s[ends - sizes]).view(np.int64) for s in sums]
-                keep = sizes if whole else np.where(sizes > 0, sizes + percent * -sizes // 100 + 1, 0)
+                most = sizes + percent * -sizes // 100 + np.maximum(sizes // 10, 1)
+                keep = sizes if whole else np.where(sizes > 0, most, 0)
                 parts = [np.sort(ranks[e - n:e])[:k] for e, n, k in zip(ends.tolist(), sizes.tolist(), keep.tolist())]
                 offsets = np.concatenate([[0], np.cumsum(keep)])
                 held = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(parts), pa.int64()))
@@ -198,11 +200,21 @@ def _open_group(percent: int):
     return open_group
 
 
+def _least_shared(percent: int):
+    """N-grams that a document's signature shares with that of any linked document, at least.
+
+    Such a document's set has ``percent`` of this one's n-grams or more.
+    """
+    return F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * percent / 100) / 10))
+
+
 def _links(docs: DataFrame, sets: DataFrame, shared: DataFrame, encode, percent: int) -> DataFrame:
     """Links between documents that share n-grams of their signatures (``shared``: token, doc_id, leader)."""
     spark = docs.sparkSession
     # A document joins the group of the smallest document it shares a signature with.
-    placed = shared.groupBy("doc_id").agg(F.min("leader").alias("family"), F.first("n").alias("n"))
+    placed = shared.groupBy("doc_id").agg(
+        F.min("leader").alias("family"), F.max("n").alias("n"), F.count(F.lit(1)).alias("shared"))
+    placed = placed.where(F.col("shared") >= _least_shared(percent))
     weights = placed.groupBy(F.col("family").alias("of")).agg(F.ceil(F.sum("n") / GROUP_TOKENS).alias("parts"))
     placed = placed.join(weights, F.col("family") == F.col("of")).select(
         "doc_id", "family", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"))
@@ -213,11 +225,16 @@ def _links(docs: DataFrame, sets: DataFrame, shared: DataFrame, encode, percent:
     full = write_table(texts.mapInArrow(encode, SETS).select("doc_id", "tokens"), spark, "ngram_sets")
 
     group = F.struct("family", "part")
-    tokens = shared.select("token", "doc_id").join(
+    tokens = shared.select("token", "doc_id", "n").join(
         placed.select(F.col("doc_id").alias("id"), group.alias("own")), F.col("doc_id") == F.col("id")).drop("id")
-    matrix = tokens.select(F.col("token").alias("held"), F.col("own").alias("group")).distinct()
-    foreign = tokens.join(matrix, (F.col("token") == F.col("held")) & (F.col("group") < F.col("own"))).select(
-        "doc_id", "group.*").distinct()
+    matrix = tokens.groupBy(F.col("token").alias("held"), F.col("own").alias("group")).agg(
+        F.min("n").alias("least"), F.max("n").alias("most"))
+    alike = (100 * F.col("n") >= percent * F.col("least")) & (100 * F.col("most") >= percent * F.col("n"))
+    foreign = (
+        tokens.join(matrix, (F.col("token") == F.col("held")) & (F.col("group") < F.col("own")) & alike)
+        .groupBy("doc_id", "group").agg(F.max("n").alias("n"), F.count(F.lit(1)).alias("shared"))
+        .where(F.col("shared") >= _least_shared(percent)).select("doc_id", "group.*")
+    )
     foreign = write_table(foreign, spark, "group_queries")
 
     # Many queries to one group are dealt out over copies of the group.
