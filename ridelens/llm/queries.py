@@ -16,6 +16,7 @@ from ridelens.llm.ordinal_quality import fit_quality_model, grade_columns
 from ridelens.llm.packing import pack_documents
 from ridelens.llm.similarity_join import similar_documents
 from ridelens.llm.token_store import read_token_store, write_token_store
+from ridelens.llm.vector_search import top_products
 from ridelens.llm.warc import read_records, write_archives
 from ridelens.session import fresh_location
 
@@ -77,3 +78,9 @@ def graded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     model = fit_quality_model(docs, training_grades(_table(spark, data_dir, "labels")))
     return docs.select("doc_id", grade_columns(docs, model).alias("grade")).select("doc_id", "grade.*")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors with the highest inner product with every hundredth vector, exactly."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return top_products(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10, scale=1024)
