@@ -11,9 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelens.llm.language_model import score_texts
 from ridelens.llm.line_windows import remove_repeated_lines
 from ridelens.llm.ordinal_quality import fit_quality_model, grade_columns
 from ridelens.llm.packing import pack_documents
+from ridelens.llm.sentence_pieces import decode_pieces, encode_pieces
 from ridelens.llm.similarity_join import similar_documents
 from ridelens.llm.token_store import read_token_store, write_token_store
 from ridelens.llm.vector_search import top_products
@@ -21,6 +23,7 @@ from ridelens.llm.warc import read_records, write_archives
 from ridelens.session import fresh_location
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -84,3 +87,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten vectors with the highest inner product with every hundredth vector, exactly."""
     vectors = _table(spark, data_dir, "embeddings")
     return top_products(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10, scale=1024)
+
+
+def scored_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a language model that learns from nine tenths of them."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("null")).cast("binary")) % 10 == 0
+    return score_texts(_table(spark, data_dir, "documents"), held_out)
+
+
+def decoded_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of SentencePiece ids, their checksum, and the checksum of the text they decode to."""
+    model = tokenizer_file(PIECE_MODEL)
+    found = decode_pieces(encode_pieces(_table(spark, data_dir, "documents"), model), model)
+    return found.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_pieces"), _ids_crc32(),
+                        F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
