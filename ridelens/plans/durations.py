@@ -5,14 +5,14 @@ Everything reads the cleaned trips and counts repeated rows each time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelens.columns import CASUAL, DOCKED, MEMBER
 from ridelens.functions import month_abbr, percent_label, rounded_share, shortest_decimal, weekday_name
 from ridelens.operators.histogram import centred_histogram
 from ridelens.operators.outliers import box_stats, flag_outside, hinge_fences, outside_fences, quartile_fences
-from ridelens.operators.shares import grouped_counts, rank_within, with_totals
+from ridelens.operators.shares import grouped_counts, rank_within
 from ridelens.operators.stats import summary_stats
 from ridelens.plans.pipeline import cleaned
 
@@ -27,7 +27,8 @@ def duration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     statistic; the share divides by the total of the grouped counts.
     """
     stats = summary_stats(cleaned(spark, data_dir), BIKE_RIDER, "used_time")
-    with_total = with_totals(stats)
+    # The window holds one row per bike and rider type, and spares a second pass over the trips.
+    with_total = stats.withColumn("_total", F.sum("count").over(Window.partitionBy(F.lit(0))))
     return with_total.select(
         *BIKE_RIDER,
         "sd_used_time", "mean_used_time", "median_used_time", "maximum_used_time",

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelens.columns import CASUAL, UNKNOWN_STATION_NAME
+from ridelens.operators.dedupe import latest_per_ride
+from ridelens.operators.enrich import enrich_trips, positive_duration
 from ridelens.operators.shares import share_table
+from ridelens.plans import pipeline
 from ridelens.plans.pipeline import cleaned
 from ridelens.sources.tables import read_station_directory
 
@@ -34,27 +37,39 @@ MAX_BROADCAST_STATION_NAMES = 1_000_000
 COMMUTE_HOURS = ["06", "07", "08", "09", "16", "17", "18", "19"]
 
 
+def _rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per ride, its latest delivery, if its duration is positive.
+
+    Bikes are counted from these, not from the cleaned trips: cleaning drops
+    rides that lack a start station even when they end at one, and repeats
+    trips that were delivered twice.
+    """
+    return positive_duration(enrich_trips(latest_per_ride(pipeline.trips(spark, data_dir))))
+
+
 def _stops(trips: DataFrame, keep: list[str]) -> DataFrame:
-    """Each trip as two stops: leaving its start station in its start hour, arriving at its end in its end hour."""
+    """Each trip leaves its start station in its start hour and arrives at its end station in its end hour.
+
+    Either stop counts if its own station is known.
+    """
     stops = F.array(
         F.struct(F.col(START).alias("station_name"), F.to_date("started_at").alias("date"),
                  F.col("hour").alias("hour"), F.lit(1).alias("leaving"), F.lit(0).alias("arriving")),
         F.struct(F.col(END).alias("station_name"), F.to_date("ended_at").alias("date"),
                  F.col("hour_end").alias("hour"), F.lit(0).alias("leaving"), F.lit(1).alias("arriving")),
     )
-    return trips.select(*keep, F.inline(stops))
+    return trips.select(*keep, F.inline(stops)).where(F.col("station_name").isNotNull())
 
 
 def station_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bikes arriving minus bikes leaving per station, day, hour and rider type.
 
-    A trip leaves its start station in its start hour and arrives at its
-    end station in its end hour; trips left outside a station arrive at the
-    placeholder station of the cleaned trips. A positive ``net_flow`` is a
+    Every ride counts once. It leaves its start station in its start hour and
+    arrives at its end station in its end hour, as far as they are known. A positive ``net_flow`` is a
     station-hour that fills up, a negative one a station-hour that empties.
     Each trip becomes two stops, added up by one aggregation.
     """
-    flows = _stops(cleaned(spark, data_dir), [RIDER]).groupBy("station_name", "date", "hour", RIDER).agg(
+    flows = _stops(_rides(spark, data_dir), [RIDER]).groupBy("station_name", "date", "hour", RIDER).agg(
         F.sum("leaving").cast("bigint").alias("departures"),
         F.sum("arriving").cast("bigint").alias("arrivals"),
     )
@@ -100,7 +115,7 @@ def casual_weekend_routes(spark: SparkSession, data_dir: str, top: int = 20) ->
     trips = cleaned(spark, data_dir)
     weekend = F.col("weekday").isin(*WEEKEND_DAYS)
     routes = (
-        trips.where(F.col(RIDER) == CASUAL)
+        trips.where((F.col(RIDER) == CASUAL) & (F.col(END) != UNKNOWN_STATION_NAME))
         .groupBy(START, END)
         .agg(F.count(F.when(weekend, F.lit(1))).alias("weekend_rides"),
              F.count(F.when(~weekend, F.lit(1))).alias("weekday_rides"))
@@ -168,13 +183,19 @@ def member_conversion_candidates(spark: SparkSession, data_dir: str, min_days: i
     )
 
 
+def _same_name(column: str) -> F.Column:
+    """A station name as both the trips and the station list spell it."""
+    return F.lower(F.trim(F.col(column)))
+
+
 def station_dock_pressure(spark: SparkSession, data_dir: str,
                           max_broadcast_names: int = MAX_BROADCAST_STATION_NAMES) -> DataFrame:
     """Per station, day and hour: the bikes gained since midnight against the docks in service.
 
     ``running_net`` adds up arrivals minus departures (all riders) over the
     day's hours so far, taking the station as balanced at midnight, when
-    rebalancing crews reset it. Docks come from the station list by name;
+    rebalancing crews reset it. Docks come from the station list by name
+    (case and outer spaces aside);
     where several listed stations share a name their docks in service are
     added, since trips under that name cannot be told apart. ``pressure``
     is ``running_net`` over those docks, and ``flag`` is ``overflow`` when
@@ -186,7 +207,7 @@ def station_dock_pressure(spark: SparkSession, data_dir: str,
     the docks per name are a small table joined by broadcast after a
     row-count check, so the hourly flows never shuffle for the join.
     """
-    hourly = _stops(cleaned(spark, data_dir), []).groupBy("station_name", "date", "hour").agg(
+    hourly = _stops(_rides(spark, data_dir), []).groupBy("station_name", "date", "hour").agg(
         F.sum("leaving").cast("bigint").alias("departures"),
         F.sum("arriving").cast("bigint").alias("arrivals"),
     )
@@ -196,11 +217,11 @@ def station_dock_pressure(spark: SparkSession, data_dir: str,
         "*", (F.col("arrivals") - F.col("departures")).alias("net_flow"),
         F.sum(F.col("arrivals") - F.col("departures")).over(day).cast("bigint").alias("running_net"),
     )
-    docks = read_station_directory(spark, data_dir).groupBy(F.col("station_name").alias("_dock_name")).agg(
+    docks = read_station_directory(spark, data_dir).groupBy(_same_name("station_name").alias("_dock_name")).agg(
         F.sum("docks_in_service").cast("bigint").alias("docks_in_service"))
     if docks.count() <= max_broadcast_names:
         docks = F.broadcast(docks)
-    joined = running.join(docks, running["station_name"] == docks["_dock_name"], "left")
+    joined = running.join(docks, _same_name("station_name") == F.col("_dock_name"), "left")
     has_docks = F.col("docks_in_service") > 0
     pressure = F.when(has_docks, F.col("running_net") / F.col("docks_in_service"))
     flag = (F.when(has_docks & (F.col("running_net") >= F.col("docks_in_service")), F.lit("overflow"))

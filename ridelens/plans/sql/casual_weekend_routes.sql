@@ -3,7 +3,7 @@ WITH routes AS (
            count(*) FILTER (WHERE weekday IN ('Saturday', 'Sunday')) AS weekend_rides,
            count(*) FILTER (WHERE weekday NOT IN ('Saturday', 'Sunday')) AS weekday_rides
     FROM clean_trips
-    WHERE member_casual = 'casual'
+    WHERE member_casual = 'casual' AND end_station_name <> 'E_station'
     GROUP BY 1, 2
     HAVING count(*) FILTER (WHERE weekday IN ('Saturday', 'Sunday')) > 0
 ),

@@ -17,7 +17,7 @@ from ridelens.operators.cleaning import clean_trips as clean
 from ridelens.operators.dedupe import current_version
 from ridelens.operators.enrich import enrich_trips
 from ridelens.plans import pipeline
-from ridelens.session import path_exists, table_location
+from ridelens.session import is_folder, path_exists, table_location
 from ridelens.streaming import streams
 
 TRIP_FILE = "trip_records.parquet"
@@ -28,8 +28,14 @@ def _locations(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]
     return posixpath.join(base, "data"), posixpath.join(base, "_checkpoint")
 
 
-def _source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.trip_stream(spark, data_dir, TRIP_FILE, max_files_per_trigger=1)
+def _source(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The trip records as a stream, whether they are one file or a folder of part files.
+
+    A file stream watches a folder: the table's own, or the one around its only file.
+    """
+    table = posixpath.join(data_dir, TRIP_FILE)
+    folder, names = (table, "*.parquet") if is_folder(spark, table) else (data_dir, TRIP_FILE)
+    return streams.trip_stream(spark, folder, names, max_files_per_trigger)
 
 
 def stream_clean_trips_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,9 @@ def _rows():
         # across midnight from Saturday into Sunday
         _trip(16, "Birch", "Cedar", h(SAT, 23, 50), 30),
         _trip(17, "Birch", "Cedar", h(SAT, 10), 70, rider="member"),
+        # more bikes than Birch has docks, where these are few
+        _trip(18, "Cedar", "Birch", h(MON, 9), 20, rider="member"),
+        _trip(19, "Cedar", "Birch", h(MON, 9), 20, rider="member"),
     ]
     # a delivered row repeated as it is
     return rows + [rows[0]]
@@ -89,11 +92,18 @@ def _clean():
     return out
 
 
+def _stops():
+    """Departures and arrivals of every ride: each ride once, and only at known stations."""
+    for r in {r[0]: r for r in _rows()}.values():
+        yield r[4], r[2], r[12], 0
+        if r[6]:
+            yield r[6], r[3], r[12], 1
+
+
 def test_net_flow_adds_departures_and_arrivals(spark, folder):
     expected = defaultdict(lambda: [0, 0])
-    for start, end, t0, t1, rider, _ in _clean():
-        expected[(start, t0.date(), f"{t0.hour:02d}", rider)][0] += 1
-        expected[(end, t1.date(), f"{t1.hour:02d}", rider)][1] += 1
+    for station, at, rider, arrives in _stops():
+        expected[(station, at.date(), f"{at.hour:02d}", rider)][arrives] += 1
     got = {(r.station_name, r.date, r.hour, r.member_casual): (r.departures, r.arrivals, r.net_flow)
            for r in planning.station_net_flow(spark, folder).collect()}
     assert got == {k: (d, a, a - d) for k, (d, a) in expected.items()}
@@ -126,7 +136,7 @@ def test_weekend_routes_rank_by_weekend_trips(spark, folder):
     n_weekday = len(days) - n_weekend
     counts = defaultdict(lambda: [0, 0])
     for start, end, t0, _, rider, _ in trips:
-        if rider == "casual":
+        if rider == "casual" and end != "E_station":
             counts[(start, end)][0 if weekend(t0) else 1] += 1
     ranked = sorted(((-w, s, e, w, d) for (s, e), (w, d) in counts.items() if w > 0))
     got = planning.casual_weekend_routes(spark, folder).collect()
@@ -163,7 +173,7 @@ def tight_folder(spark, tmp_path_factory):
     docks = {1: 1, 2: 1, 3: 0}
     stations = [(i, name, 15, docks[i], "In Service" if docks[i] else "Not In Service", lat, lng, None)
                 for name, (i, lat, lng) in STATIONS.items()]
-    stations.append((5, "Birch", 15, 1, "In Service", 41.94, -87.66, None))
+    stations.append((5, "birch ", 15, 1, "In Service", 41.94, -87.66, None))
     spark.createDataFrame(
         stations, "station_id bigint, station_name string, total_docks int, docks_in_service int, status string, "
         "latitude double, longitude double, location string",
@@ -173,9 +183,8 @@ def tight_folder(spark, tmp_path_factory):
 
 def test_dock_pressure_runs_the_day_and_flags_against_docks(spark, tight_folder):
     hourly = defaultdict(lambda: [0, 0])
-    for start, end, t0, t1, _, _ in _clean():
-        hourly[(start, t0.date(), f"{t0.hour:02d}")][0] += 1
-        hourly[(end, t1.date(), f"{t1.hour:02d}")][1] += 1
+    for station, at, _, arrives in _stops():
+        hourly[(station, at.date(), f"{at.hour:02d}")][arrives] += 1
     docks = {"Alder": 1, "Birch": 2, "Cedar": 0}
     expected = {}
     for (station, date, hour), (dep, arr) in hourly.items():
@@ -191,5 +200,14 @@ def test_dock_pressure_runs_the_day_and_flags_against_docks(spark, tight_folder)
     assert got == expected
     flags = {v[-1] for v in got.values()}
     assert {"overflow", "empty"} <= flags
-    # The placeholder station of dockless ends is not in the list: no docks, no flag.
-    assert all(v[4] is None and v[6] is None for k, v in got.items() if k[0] == "E_station")
+
+
+def test_every_ride_counts_once_and_wherever_its_station_is_known(spark, tmp_path):
+    """A dockless start that ends at a station arrives there; a corrected delivery replaces the first."""
+    dockless = list(_trip(1, "Alder", "Birch", MON.replace(hour=8), 10, bike="electric_bike"))
+    dockless[4] = dockless[5] = None
+    first = _trip(2, "Alder", "Cedar", MON.replace(hour=9), 10)
+    later = (*_trip(2, "Alder", "Cedar", MON.replace(hour=9), 90)[:13], "202107-tripdata.csv")
+    spark.createDataFrame([tuple(dockless), first, later], TRIP_DDL).write.parquet(str(tmp_path / "trip_records.parquet"))
+    got = {(r.station_name, r.hour, r.departures, r.arrivals) for r in planning.station_net_flow(spark, str(tmp_path)).collect()}
+    assert got == {("Birch", "08", 0, 1), ("Alder", "09", 1, 0), ("Cedar", "10", 0, 1)}
