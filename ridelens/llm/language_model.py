@@ -50,6 +50,7 @@ HEAD_WORDS = 1 << 18
 COUNT_BYTES = 16 << 20
 FIRST_BYTES = 2_000_000
 BATCH = 8192
+FIRST_STEPS = 400  # a small corpus is gone through again until the first model has learned so many batches
 NOISE = 32
 
 
@@ -276,7 +277,7 @@ def train(encoded: DataFrame) -> LogBilinear:
     frequency = np.bincount(units, minlength=UNITS) + 1.0
     frequency /= frequency.sum()
     first = Trainer(LogBilinear.start(frequency), frequency, rate=0.1)
-    for _ in range(2):
+    for _ in range(max(2, -(-FIRST_STEPS * BATCH // max(len(units), BATCH))) if len(units) else 0):
         first.learn(units)
     shared = spark.sparkContext.broadcast(first.model.values())
     parts = texts.mapInArrow(_improve(shared, frequency), "place bigint, value double, tokens bigint")

@@ -74,15 +74,17 @@ class OrdinalModel:
 
 
 def fit(owner: np.ndarray, bucket: np.ndarray, shares: np.ndarray, grade: np.ndarray, weight: np.ndarray,
-        steps: int = 250, rate: float = 0.05, sparsity: float = 2e-4, min_docs: int = 5) -> OrdinalModel:
+        steps: int = 250, rate: float = 0.05, sparsity: float = 0.04, min_docs: int = 5) -> OrdinalModel:
     """Fit by proximal Adam: words that tell little get a weight of exactly zero.
 
     Long texts have thousands of words, so many small random weights would
-    drown the few that matter. Words of fewer than ``min_docs`` texts tell
+    drown the few that matter; the fewer texts there are to learn from, the more
+    a word has to tell. Words of fewer than ``min_docs`` texts tell
     nothing about others and are left out.
     """
     rows, levels = len(grade), int(grade.max()) + 1
     weight = weight / weight.sum()
+    sparsity = sparsity / np.sqrt(rows)
     seen = np.bincount(bucket, minlength=WORD_BUCKETS)[bucket] >= min_docs
     owner, bucket = owner[seen], bucket[seen]
     used, column = np.unique(bucket, return_inverse=True)
