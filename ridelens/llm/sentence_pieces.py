@@ -31,8 +31,8 @@ from ridelens.llm.tokenizing import binary_rows
 from ridelens.llm.words import as_texts, slices
 
 SPACE = "▁"
-CACHED_WORDS = 300_000
-SLICE_BYTES = 12 << 20  # the more words are sorted at once, the longer the prefixes they share
+CACHED_WORDS = 150_000
+SLICE_BYTES = 6 << 20  # the more words are sorted at once, the longer the prefixes they share
 UNIGRAM, MERGES = 1, 2
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 UNKNOWN_PENALTY = 10.0
