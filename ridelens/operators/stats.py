@@ -7,6 +7,9 @@ group (durations are rounded to 1/100 minute), not with its rows.
 
 Tukey hinges have no built-in. They are found from a running count over
 the distinct values of each group, so a window never holds raw rows.
+
+Values that hardly repeat, such as distances, would make those maps grow
+with the rows. ``binned_median`` finds their exact median from counts per bin.
 """
 
 from __future__ import annotations
@@ -37,27 +40,11 @@ def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
 
 
-def order_statistics(df: DataFrame, keys: Sequence[str], value: str, ranks: dict) -> DataFrame:
-    """Values at given 1-based ranks of each group's sorted values.
-
-    ``ranks`` maps an output name to a Column expression over ``n`` (the
-    group's row count) giving an integral rank. Works on value counts: a
-    running sum over each group's distinct values locates every rank.
-    """
-    counts = value_counts(df, keys, value)
-    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    wn = Window.partitionBy(*keys)
-    cum = counts.withColumn("_cum", F.sum("_n").over(w)).withColumn("n", F.sum("_n").over(wn))
-    aggs = [F.first("n").alias("n")]
-    for name, rank in ranks.items():
-        aggs.append(F.min(F.when(F.col("_cum") >= rank, F.col(value))).alias(name))
-    return cum.groupBy(*keys).agg(*aggs)
-
-
-def tukey_hinges(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Lower hinge, median and upper hinge of each group (Tukey's five-number summary).
+def counts_with_hinges(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's distinct values with their count ``_n``, next to the group's size and Tukey hinges.
 
-    With ``d = floor((n + 3) / 2) / 2`` the lower hinge is the mean of the
+    A running sum over the distinct values locates every rank, so rows that
+    need both the hinges and the values read ``df`` once. With ``d = floor((n + 3) / 2) / 2`` the lower hinge is the mean of the
     values at ranks ``floor(d)`` and ``ceil(d)``, the upper hinge the same
     at depth ``n + 1 - d``.
     """
@@ -71,11 +58,51 @@ def tukey_hinges(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         "_md_a": F.floor((n + 1) / 2),
         "_md_b": F.ceil((n + 1) / 2),
     }
-    stats = order_statistics(df, keys, value, ranks)
-    return stats.select(
-        *keys,
+    group = Window.partitionBy(*keys)
+    so_far = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    located = value_counts(df, keys, value).select(
+        "*", F.sum("_n").over(so_far).alias("_cum"), F.sum("_n").over(group).alias("n"))
+    at_ranks = located.select(
+        "*", *[F.min(F.when(F.col("_cum") >= rank, F.col(value))).over(group).alias(name)
+               for name, rank in ranks.items()])
+    return at_ranks.select(
+        *keys, value, "_n",
         F.col("n").cast("bigint").alias("n"),
         ((F.col("_lo_a") + F.col("_lo_b")) / 2).alias("lower_hinge"),
         ((F.col("_md_a") + F.col("_md_b")) / 2).alias("median"),
         ((F.col("_hi_a") + F.col("_hi_b")) / 2).alias("upper_hinge"),
     )
+
+
+def binned_median(df: DataFrame, keys: Sequence[str], value: str, width: float) -> DataFrame:
+    """Exact median of ``value`` per group, for values that hardly repeat.
+
+    Rows are counted per bin of ``width``; the bins that hold the middle
+    ranks are known from these counts, and only their values are ranked. The
+    first pass keeps one count per bin, the second a narrow slice of the rows.
+    ``keys`` are categories: one row for each of their combinations is broadcast.
+    Groups without a value are left out.
+    """
+    binned = df.where(F.col(value).isNotNull()).select(
+        *keys, F.col(value).alias("_value"), F.floor(F.col(value) / F.lit(width)).alias("_bin"))
+    group = Window.partitionBy(*keys)
+    bins = binned.groupBy(*keys, "_bin").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "*",
+        F.sum("_rows").over(group.orderBy("_bin")).alias("_through"),
+        F.floor((F.sum("_rows").over(group) + 1) / 2).alias("_low"),
+        F.floor(F.sum("_rows").over(group) / 2 + 1).alias("_high"),
+    )
+    below = F.col("_through") - F.col("_rows")
+    middle = bins.where((F.col("_through") >= F.col("_low")) & (below < F.col("_high"))).groupBy(
+        *[F.col(k).alias(f"_of_{k}") for k in keys]).agg(
+        F.min("_bin").alias("_first"), F.max("_bin").alias("_last"), F.min(below).alias("_below"),
+        F.first("_low").alias("_low"), F.first("_high").alias("_high"))
+    inside = F.col("_bin").between(F.col("_first"), F.col("_last"))
+    for k in keys:
+        inside = inside & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    values = binned.join(F.broadcast(middle), inside).groupBy(*keys, "_value", "_below", "_low", "_high").agg(
+        F.count(F.lit(1)).alias("_rows"))
+    rank = F.col("_below") + F.sum("_rows").over(group.orderBy("_value"))
+    return values.withColumn("_rank", rank).groupBy(*keys).agg(
+        ((F.min(F.when(F.col("_rank") >= F.col("_low"), F.col("_value")))
+          + F.min(F.when(F.col("_rank") >= F.col("_high"), F.col("_value")))) / 2).alias("median"))

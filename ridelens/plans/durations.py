@@ -13,7 +13,7 @@ from ridelens.functions import month_abbr, percent_label, rounded_share, shortes
 from ridelens.operators.histogram import centred_histogram
 from ridelens.operators.outliers import box_stats, flag_outside, hinge_fences, outside_fences, quartile_fences
 from ridelens.operators.shares import grouped_counts, rank_within
-from ridelens.operators.stats import summary_stats
+from ridelens.operators.stats import binned_median, summary_stats
 from ridelens.plans.pipeline import cleaned
 
 BIKE_RIDER = ["rideable_type", "member_casual"]
@@ -107,7 +107,7 @@ def _casual_docked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _segment_fences(segment: DataFrame) -> DataFrame:
     fences = hinge_fences(segment.withColumn("_segment", F.lit(1)), ["_segment"], "used_time")
-    return fences.drop("_segment")
+    return fences.drop("_segment", "outliers")
 
 
 def segment_hinge_fences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,24 +157,25 @@ def segment_outlier_end_calendar(spark: SparkSession, data_dir: str) -> DataFram
 
 def hinge_outliers_all_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hinges, fences and hinge-outlier counts for every bike and rider type segment."""
-    trips = cleaned(spark, data_dir)
-    fences = hinge_fences(trips, BIKE_RIDER, "used_time")
-    flagged = flag_outside(trips.select(*BIKE_RIDER, "used_time"), fences, "used_time", "lower_fence",
-                           "upper_fence", BIKE_RIDER, "_out")
-    counts = flagged.groupBy(*BIKE_RIDER).agg(F.count(F.when(F.col("_out"), F.lit(1))).alias("outliers"))
-    return fences.join(counts, BIKE_RIDER, "inner").select(
-        *BIKE_RIDER, "n", "lower_hinge", "median", "upper_hinge", "lower_fence", "upper_fence", "outliers"
-    )
+    return hinge_fences(cleaned(spark, data_dir), BIKE_RIDER, "used_time")
 
 
 def distance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per bike and rider type: trips, trips with a distance, mean, median and max metres, zero-length trips."""
+    """Per bike and rider type: trips, trips with a distance, mean, median and max metres, zero-length trips.
+
+    Nearly every ride has a distance of its own, so the median is found from counts per metre.
+    """
     d = F.col("distance")
-    return cleaned(spark, data_dir).groupBy(*BIKE_RIDER).agg(
+    trips = cleaned(spark, data_dir)
+    medians = binned_median(trips, BIKE_RIDER, "distance", width=1.0)
+    summary = trips.groupBy(*BIKE_RIDER).agg(
         F.count(F.lit(1)).alias("trips"),
         F.count(d).alias("with_distance"),
         F.avg(d).alias("mean_distance"),
-        F.median(d).alias("median_distance"),
         F.max(d).alias("max_distance"),
         F.count(F.when(d == 0, F.lit(1))).alias("zero_distance"),
     )
+    return summary.join(medians, BIKE_RIDER, "left").select(
+        *BIKE_RIDER, "trips", "with_distance", "mean_distance", F.col("median").alias("median_distance"),
+        "max_distance", "zero_distance",
+    )

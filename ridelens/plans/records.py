@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridelens.columns import TRIP_COLUMNS
 from ridelens.operators.dedupe import drop_exact_repeats, latest_per_ride, merge_latest_into
 from ridelens.plans import pipeline
-from ridelens.session import table_location
+from ridelens.session import table_location, write_table
 
 
 def dedupe_exact_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,14 +44,15 @@ def late_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_ride_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ride ids on more than one row, with copies, distinct versions and the files they came in.
 
-    The records are shuffled once by ride id; counting versions (distinct
-    whole rows) and then rides both run on that one partitioning.
+    The repeated ids are found from the id column alone and written; Spark
+    then knows their size and broadcasts them to the full rows if they are few.
     """
-    df = pipeline.trips(spark, data_dir).where(F.col("ride_id").isNotNull()).repartition("ride_id")
-    versions = df.groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    rides = versions.groupBy("ride_id").agg(
+    trips = pipeline.trips(spark, data_dir).where(F.col("ride_id").isNotNull())
+    repeated = trips.groupBy("ride_id").count().where(F.col("count") > 1).select("ride_id")
+    repeated = write_table(repeated, spark, "repeated_ride_ids")
+    versions = trips.join(repeated, "ride_id", "left_semi").groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    return versions.groupBy("ride_id").agg(
         F.sum("_copies").cast("bigint").alias("copies"),
         F.count(F.lit(1)).alias("versions"),
         F.array_sort(F.collect_set("src_file")).alias("src_files"),
     )
-    return rides.where(F.col("copies") > 1)

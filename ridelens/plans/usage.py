@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions import month_position, percent_label, rounded_share, weekday_position
 from ridelens.operators.shares import end_label, grouped_counts, month_pivot, rank_within, share_table
+from ridelens.operators.stats import value_counts
 from ridelens.plans.pipeline import cleaned
 
 RIDER = "member_casual"
@@ -97,7 +98,10 @@ def _count_series(df: DataFrame, period: str, last: str) -> DataFrame:
 
 
 def _median_series(df: DataFrame, period: str, last: str) -> DataFrame:
-    med = df.groupBy(period, RIDER, BIKE).agg(F.median("used_time").alias("median_used_time"))
+    # Medians of many groups at once: distinct durations are counted first, so few rows reach the medians.
+    keys = [period, RIDER, BIKE]
+    med = value_counts(df, keys, "used_time").groupBy(*keys).agg(
+        F.percentile("used_time", 0.5, F.col("_n")).alias("median_used_time"))
     return med.select(RIDER, period, BIKE, "median_used_time", end_label(period, last))
 
 
