@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.columns import TRIP_COLUMNS
+from ridelens.columns import TRIP_COLUMNS, TRIP_SCHEMA
 from ridelens.session import list_names, path_exists
 
 
@@ -42,38 +42,41 @@ def latest_per_ride(trips: DataFrame) -> DataFrame:
     return best.select("_row.*")
 
 
-def _versions(spark: SparkSession, target: str) -> list[str]:
-    return [
-        name for name in list_names(spark, target)
-        if name.startswith("v") and path_exists(spark, posixpath.join(target, name, "_SUCCESS"))
-    ]
+# Kinds of parts of a merged table: the rows of one merge, or all rides so far.
+CHANGES, ALL_RIDES = "changes", "all"
 
 
-def current_version(spark: SparkSession, target: str) -> str | None:
-    """Folder of the newest complete version of a merge target, or None."""
-    versions = _versions(spark, target)
-    return posixpath.join(target, versions[-1]) if versions else None
+def _current_parts(spark: SparkSession, target: str) -> list[str]:
+    """The finished parts that make up a merged table, from the last one with all rides."""
+    parts = [name for name in list_names(spark, target)
+             if name.startswith("part-") and path_exists(spark, posixpath.join(target, name, "_SUCCESS"))]
+    whole = [i for i, name in enumerate(parts) if name.endswith(ALL_RIDES)]
+    return parts[whole[-1]:] if whole else parts
 
 
-def merge_latest_into(spark: SparkSession, updates: DataFrame, target: str) -> DataFrame:
-    """Merge ``updates`` into the one-row-per-ride table at ``target`` and return the new table.
+def merged_rides(spark: SparkSession, target: str) -> DataFrame:
+    """The one-row-per-ride table that merges into ``target`` have made; empty before the first."""
+    parts = _current_parts(spark, target)
+    if not parts:
+        return spark.createDataFrame([], TRIP_SCHEMA)
+    rows = spark.read.schema(TRIP_SCHEMA).parquet(*[posixpath.join(target, name) for name in parts])
+    return rows if len(parts) == 1 else latest_per_ride(rows)
 
-    Each merge writes a complete new version folder (``v000001`` ...); a
-    version counts only once Spark has committed it (its ``_SUCCESS``
-    marker), so a merge stopped half-way leaves the previous version
-    current and can simply be run again. The merged rows equal
-    ``latest_per_ride`` of old and new rows together, so re-applying the
-    same updates changes nothing. Versions are added, never overwritten.
+
+def merge_latest_into(spark: SparkSession, updates: DataFrame, target: str, max_parts: int = 20) -> DataFrame:
+    """Merge ``updates`` into the one-row-per-ride table at ``target`` and return the table.
+
+    A merge writes only its own rows, reduced to one per ride, as a new part;
+    readers pick each ride's latest row over all parts. Once ``max_parts`` have
+    gathered, the merge writes all rides as one part, from which later reads start.
+    A part counts only when Spark has finished it (its ``_SUCCESS`` marker), so a
+    merge stopped half-way changes nothing and can be run again, and the same
+    updates merged twice leave the same table. Parts are added, never overwritten.
     """
-    current = current_version(spark, target)
-    rows = updates.select(*TRIP_COLUMNS)
-    if current is not None:
-        rows = spark.read.parquet(current).select(*TRIP_COLUMNS).unionByName(rows)
-    merged = latest_per_ride(rows)
-    taken = set(list_names(spark, target))
-    number = len(taken) + 1
-    while f"v{number:06d}" in taken:
-        number += 1
-    out = posixpath.join(target, f"v{number:06d}")
-    merged.write.parquet(out)
-    return spark.read.parquet(out)
+    rows = latest_per_ride(updates.select(*TRIP_COLUMNS))
+    kind = CHANGES
+    if len(_current_parts(spark, target)) >= max_parts:
+        rows, kind = latest_per_ride(merged_rides(spark, target).unionByName(rows)), ALL_RIDES
+    taken = [int(name.split("-")[1]) for name in list_names(spark, target) if name.startswith("part-")]
+    rows.write.parquet(posixpath.join(target, f"part-{max(taken, default=0) + 1:09d}-{kind}"))
+    return merged_rides(spark, target)

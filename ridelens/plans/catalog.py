@@ -95,6 +95,8 @@ QUERIES.update({
     "dockless_start_hotspots": modelling.dockless_start_hotspots,
     "nearest_station_lookup": modelling.nearest_station_lookup,
     "rider_usage_analysis": analysis.rider_usage_analysis,
+    # its folder is a download of CSV files
+    "import_trip_download": analysis.import_trip_download,
 })
 
 QUERIES.update({

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.operators.cleaning import clean_trips as clean
-from ridelens.operators.dedupe import current_version
+from ridelens.operators.dedupe import merged_rides
 from ridelens.operators.enrich import enrich_trips
 from ridelens.plans import pipeline
-from ridelens.session import is_folder, path_exists, table_location
+from ridelens.session import is_folder, table_location
 from ridelens.streaming import streams
 
 TRIP_FILE = "trip_records.parquet"
@@ -77,7 +77,4 @@ def stream_upsert_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip stream merged batch by batch into one current row per ride."""
     target, checkpoint = _locations(spark, "stream_upsert_trips", data_dir)
     streams.upsert_stream(_source(spark, data_dir), target, checkpoint).awaitTermination()
-    current = current_version(spark, target)
-    if current is None or not path_exists(spark, current):
-        return spark.createDataFrame([], pipeline.trips(spark, data_dir).schema)
-    return spark.read.parquet(current)
+    return merged_rides(spark, target)

@@ -19,7 +19,7 @@ _CONF_KEY = "spark.checkpoint.dir"
 
 # Version of the layout of persistent tables and their progress. A change of
 # format takes a new one, so state in an older format is never read.
-LAYOUT = "layout-2"
+LAYOUT = "layout-3"
 
 
 def checkpoint_root(spark: SparkSession) -> str:

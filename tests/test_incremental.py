@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ridelens.columns import TRIP_COLUMNS
 from ridelens.operators.cleaning import clean_trips
-from ridelens.operators.dedupe import latest_per_ride, merge_latest_into
+from ridelens.operators.dedupe import latest_per_ride, merge_latest_into, merged_rides
 from ridelens.operators.enrich import enrich_trips
 from ridelens.plans import pipeline
 from ridelens.sources.tables import read_trip_lines
@@ -83,8 +83,7 @@ def test_stream_upsert_matches_batch_in_any_order(spark, records):
     target, checkpoint = posixpath.join(out, "data"), posixpath.join(out, "cp")
     arrive(folder, files)
     streams.upsert_stream(streams.trip_stream(spark, folder, max_files_per_trigger=2), target, checkpoint).awaitTermination()
-    from ridelens.operators.dedupe import current_version
-    got = spark.read.parquet(current_version(spark, target)).select(*TRIP_COLUMNS)
+    got = merged_rides(spark, target).select(*TRIP_COLUMNS)
     assert_same_rows(got.collect(), latest_per_ride(records).collect(), "stream upsert")
 
 
@@ -95,11 +94,21 @@ def test_merge_twice_and_file_by_file(spark, records):
     assert_same_rows(again.collect(), once.collect(), "merge twice")
     names = sorted(r.src_file for r in records.select("src_file").distinct().collect())
     for name in reversed(names):
-        by_file = merge_latest_into(spark, records.where(F.col("src_file") == name), posixpath.join(target, "b"))
+        by_file = merge_latest_into(spark, records.where(F.col("src_file") == name), posixpath.join(target, "b"),
+                                    max_parts=5)
     assert_same_rows(by_file.collect(), once.collect(), "merge file by file")
     assert once.count() == records.where(F.col("ride_id").isNotNull()).select("ride_id").distinct().count()
 
 
+def test_small_merge_writes_only_its_own_rows(spark, records):
+    target = tempfile.mkdtemp(prefix="merge-small-")
+    merge_latest_into(spark, records, target)
+    before = set(os.listdir(target))
+    merge_latest_into(spark, records.where(F.col("ride_id").isNotNull()).limit(1), target)
+    [added] = set(os.listdir(target)) - before
+    assert spark.read.parquet(posixpath.join(target, added)).count() == 1
+
+
 def test_running_counts_match_batch(spark, records, stations):
     folder, files = landing(spark, records, "reversed")
     out = tempfile.mkdtemp(prefix="stream-hourly-")
