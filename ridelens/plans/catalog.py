@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ridelens.plans import analysis, durations, modelling, planning, raw_files, records, streams, trip_tables, usage
+from ridelens.plans import analysis, durations, modelling, planning, raw_files, records, streams, trip_tables, usage, weather
 
 QUERIES = {
     # trip tables and their audits
@@ -106,4 +106,5 @@ QUERIES.update({
     "casual_weekend_routes": planning.casual_weekend_routes,
     "member_conversion_candidates": planning.member_conversion_candidates,
     "station_dock_pressure": planning.station_dock_pressure,
+    "route_duration_by_weather": weather.route_duration_by_weather,
 })

@@ -45,3 +45,12 @@ def read_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("line_no").cast("bigint"),
         F.col("line").cast("string"),
     )
+
+
+def read_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per day with a weather report: mean temperature and rain, either of which can be null."""
+    return spark.read.parquet(table_path(data_dir, "daily_weather")).select(
+        F.col("weather_date").cast("date"),
+        F.col("mean_temp_c").cast("double"),
+        F.col("rain_mm").cast("double"),
+    )
