@@ -14,10 +14,12 @@ from ridelens.functions.calendar import (
     year_text,
 )
 from ridelens.functions.geo import haversine_m
-from ridelens.functions.durations import minutes_between
+from ridelens.functions.durations import from_wall_clock_micros, minutes_between, wall_clock_micros
 from ridelens.functions.text import percent_label, rounded_share, shortest_decimal, whole_percent
 
 __all__ = [
+    "from_wall_clock_micros",
+    "wall_clock_micros",
     "hour_text",
     "month_abbr",
     "month_position",

@@ -16,7 +16,12 @@ def drop_exact_repeats(trips: DataFrame) -> DataFrame:
     return trips.dropDuplicates()
 
 
-def delivery_rank(prefix_col: str = "src_file") -> Column:
+def file_month() -> Column:
+    """The YYYYMM prefix of a trip file's name, which orders the deliveries."""
+    return F.substring("src_file", 1, 6)
+
+
+def delivery_rank() -> Column:
     """The order in which deliveries of one ride supersede each other.
 
     A later file (by its YYYYMM name prefix) wins; within a file the later
@@ -24,7 +29,7 @@ def delivery_rank(prefix_col: str = "src_file") -> Column:
     depends on input order.
     """
     rest = [c for c in TRIP_COLUMNS if c not in ("ride_id", "ended_at")]
-    return F.struct(F.substring(prefix_col, 1, 6).alias("_file_month"), F.col("ended_at"), *[F.col(c) for c in rest])
+    return F.struct(file_month().alias("_file_month"), F.col("ended_at"), *[F.col(c) for c in rest])
 
 
 def latest_per_ride(trips: DataFrame) -> DataFrame:

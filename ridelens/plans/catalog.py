@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from ridelens.plans import analysis, durations, modelling, planning, raw_files, records, streams, trip_tables, usage, weather
+from ridelens.plans import (
+    analysis, durations, fleet, modelling, planning, raw_files, records, station_codes, streams, trip_tables, usage,
+    weather,
+)
 
 QUERIES = {
     # trip tables and their audits
@@ -107,4 +110,9 @@ QUERIES.update({
     "member_conversion_candidates": planning.member_conversion_candidates,
     "station_dock_pressure": planning.station_dock_pressure,
     "route_duration_by_weather": weather.route_duration_by_weather,
+    "ridership_weather_effect": weather.ridership_weather_effect,
+    "bikes_in_use_by_hour": fleet.bikes_in_use_by_hour,
+    "station_demand_forecast": fleet.station_demand_forecast,
+    "station_code_crosswalk": station_codes.station_code_crosswalk,
+    "monthly_figures_by_delivery": records.monthly_figures_by_delivery,
 })

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelens.columns import TRIP_COLUMNS
-from ridelens.operators.dedupe import drop_exact_repeats, latest_per_ride, merge_latest_into
+from ridelens.functions import wall_clock_micros
+from ridelens.operators.dedupe import drop_exact_repeats, file_month, latest_per_ride, merge_latest_into
 from ridelens.plans import pipeline
 from ridelens.session import table_location, write_table
 
@@ -56,3 +57,40 @@ def duplicate_ride_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("versions"),
         F.array_sort(F.collect_set("src_file")).alias("src_files"),
     )
+
+
+def monthly_figures_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides and ride minutes per start month and rider type, as each monthly delivery left them.
+
+    A delivery's version of a ride replaces the earlier one, so it adds its
+    own figures and takes away those of the version before. These changes are
+    few per month once added up; running totals over the deliveries then
+    give the figures without building the table of rides for each delivery.
+    """
+    trips = pipeline.trips(spark, data_dir)
+    # Within a delivery, the latest end wins, then the earliest start, then the first rider type.
+    row = F.struct((-wall_clock_micros("ended_at")).alias("end"), "started_at", "member_casual")
+    versions = trips.where(F.col("ride_id").isNotNull()).groupBy("ride_id", file_month().alias("delivery")).agg(
+        F.min(row).alias("ride"))
+    next_version = F.lead("delivery").over(Window.partitionBy("ride_id").orderBy("delivery"))
+    time = -F.col("ride.end") - wall_clock_micros("ride.started_at")
+    changes = F.array(
+        F.struct(F.col("delivery").alias("delivery"), F.lit(1).alias("rides"), F.col("time").alias("time")),
+        F.struct(F.col("replaced_in").alias("delivery"), F.lit(-1).alias("rides"), (-F.col("time")).alias("time")),
+    )
+    group = ["start_month", "member_casual"]
+    changed = versions.select(
+        F.substring(F.col("ride.started_at").cast("string"), 1, 7).alias("start_month"), "ride.member_casual",
+        "delivery", next_version.alias("replaced_in"), time.alias("time"),
+    ).where("time > 0").select(*group, F.inline(changes)).where(F.col("delivery").isNotNull()).groupBy(
+        *group, "delivery").agg(F.sum("rides").alias("rides"), F.sum(F.col("time").cast("decimal(30,0)")).alias("time"))
+    so_far = Window.partitionBy(*group).orderBy("delivery")
+    totals = changed.select(
+        *group, F.col("delivery").alias("since"), F.lead("delivery").over(so_far).alias("until"),
+        F.sum("rides").over(so_far).alias("rides"), F.sum("time").over(so_far).alias("time"))
+    # Every delivery repeats the totals that it did not change.
+    deliveries = trips.agg(F.collect_set(file_month()).alias("deliveries"))
+    unchanged = F.filter("deliveries", lambda d: (d >= F.col("since")) & F.coalesce(d < F.col("until"), F.lit(True)))
+    return totals.where(F.col("rides") > 0).crossJoin(F.broadcast(deliveries)).select(
+        F.explode(unchanged).alias("delivery"), *group, "rides",
+        (F.col("time").cast("double") / F.lit(60_000_000.0)).alias("ride_minutes"))
