@@ -62,8 +62,8 @@ def _committed(spark: SparkSession, target: str, folder: str, schema: T.StructTy
         return None
     committed = loaded_files(spark, target).select("batch").distinct()
     rows = spark.read.schema(schema.add("batch", T.StringType())).parquet(path)
-    # One row per committed batch: a tiny, run-count-sized table.
-    return rows.join(F.broadcast(committed), "batch", "left_semi").drop("batch")
+    # One row per committed batch. Spark broadcasts them while they are small enough.
+    return rows.join(committed, "batch", "left_semi").drop("batch")
 
 
 def ingested_table(spark: SparkSession, target: str) -> DataFrame:
