@@ -65,12 +65,20 @@ def hash_words(words: pa.Array) -> np.ndarray:
     offsets = np.frombuffer(buffers[1], np.int64)[data.offset:data.offset + len(data) + 1]
     raw = np.frombuffer(buffers[2], np.uint8)[offsets[0]:offsets[-1]] if buffers[2] else np.empty(0, np.uint8)
     lengths = np.diff(offsets)
+    at = offsets - offsets[0]
+    return running_hash(raw)(at[:-1], at[1:], lengths.astype(np.uint64))
+
+
+def running_hash(raw: np.ndarray, counted: np.ndarray | None = None):
+    """A function that hashes parts of ``raw`` by their starts and ends; bytes not ``counted`` only take up room."""
     # A polynomial over the bytes, as differences of running sums: each byte is
     # weighed by a power of an odd number, and the power of the start is undone.
     powers, inverse = _powers(len(raw) + 1)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * powers[:len(raw)])])
-    at = offsets - offsets[0]
-    return mix((sums[at[1:]] - sums[at[:-1]]) * inverse[at[:-1]] + lengths.astype(np.uint64))
+    terms = (raw.astype(np.uint64) + np.uint64(1)) * powers[:len(raw)]
+    if counted is not None:
+        terms *= counted
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms)])
+    return lambda start, end, salt=np.uint64(0): mix((sums[end] - sums[start]) * inverse[start] + salt)
 
 
 _BASE = 0x9E3779B97F4A7C15

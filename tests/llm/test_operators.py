@@ -118,6 +118,25 @@ def test_later_passages_go_and_the_rest_stays(spark, empty):
     assert remove_repeated_lines(empty).count() == 0
 
 
+@pytest.mark.parametrize("end", [" ", "? ", "! ", "\n"])
+def test_fifty_repeated_words_are_found_in_running_text(spark, end):
+    """Made-up passages in two long sentences, each set into other texts at another place."""
+    pick = random.Random(3)
+
+    def text(n):
+        return " ".join("".join(pick.choices("ABCDÄЖ" if n % 2 else "abcdäж", k=6)) for _ in range(n))
+
+    passages = [text(25) + end + text(25) for _ in range(20)]
+    rows = [(i, f"{text(pick.randint(1, 30))} {p} {text(pick.randint(1, 30))}") for i, p in enumerate(passages * 2)]
+    found = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    for i, whole in rows:
+        if i < 20:
+            assert found[i] == whole
+        else:
+            before, after = whole.split(passages[i - 20])
+            assert found[i].startswith(before) and found[i].endswith(after) and len(found[i]) < len(whole) - 60
+
+
 def test_archives_give_back_pages(spark, tmp_path):
     rows = [(1, "http://a/ b", "<p>x</p>"), (2, None, "<p>x</p>"), (3, "u", None), (4, "u", ""), (5, "u", "é\r\n\r\n" * 9)]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
