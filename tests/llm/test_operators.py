@@ -137,6 +137,13 @@ def test_fifty_repeated_words_are_found_in_running_text(spark, end):
             assert found[i].startswith(before) and found[i].endswith(after) and len(found[i]) < len(whole) - 60
 
 
+def test_repeated_runs_of_short_lines_go(spark):
+    menu = "".join(f"item {i}\n\n" for i in range(12))
+    docs = spark.createDataFrame([(1, menu), (2, f"top\n{menu}end"), (3, "item 1\nitem 2\nitem 3\nitem 4\n")], "doc_id bigint, text string")
+    found = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
+    assert found == {1: menu, 2: "top\n\nend", 3: "item 1\nitem 2\nitem 3\nitem 4\n"}
+
+
 def test_archives_give_back_pages(spark, tmp_path):
     rows = [(1, "http://a/ b", "<p>x</p>"), (2, None, "<p>x</p>"), (3, "u", None), (4, "u", ""), (5, "u", "é\r\n\r\n" * 9)]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
