@@ -10,8 +10,9 @@ word has its share of the class's count in the corpus, with 0.1 added to every
 word and to one unknown word.
 
 Counts cover all training texts. The vectors learn by noise-contrastive
-estimation: tell the true next unit from units drawn by frequency. A first model
-learns from a bounded sample; then every task improves it on its own part of the
+estimation: tell the true next unit from units drawn by their frequency in all
+training texts. A first model learns from a bounded sample of all of them, long
+texts in spans; then every task improves it on its own part of the
 training texts, and the results are averaged by the number of tokens.
 
 The words of a large corpus do not fit in a task. The ``HEAD_WORDS`` most
@@ -48,7 +49,8 @@ CONTEXT = 4
 WIDTH = 16
 HEAD_WORDS = 1 << 18
 COUNT_BYTES = 16 << 20
-FIRST_BYTES = 2_000_000
+FIRST_TOKENS = 2_000_000
+SPAN = 1000
 BATCH = 8192
 FIRST_STEPS = 400  # a small corpus is gone through again until the first model has learned so many batches
 NOISE = 32
@@ -97,6 +99,15 @@ class Corpus:
         share = (n + ADDED) / (self.class_tokens[c] + ADDED * (self.class_distinct[c] + 1))
         return np.where(c < 0, 0.0, np.log10(share))
 
+    def frequency(self) -> np.ndarray:
+        """The share of every unit in the training texts, with 1 added to each count."""
+        counts = np.zeros(UNITS)
+        single = (self.units > 0) & (self.units <= TOP_WORDS)
+        counts[self.units[single]] = self.counts[single]
+        counts[TOP_WORDS + 1:] = self.class_tokens
+        counts[0] = self.tokens - counts.sum()
+        return (counts + 1) / (counts + 1).sum()
+
 
 def read_corpus(counts: DataFrame) -> Corpus:
     """Totals, and the most frequent words, of a table of ``word`` and ``n``."""
@@ -268,19 +279,26 @@ def _joined(column: pa.Array, rows: int = 512) -> Iterator[np.ndarray]:
         yield np.frombuffer(b"".join(column.slice(at, rows).to_pylist()), np.uint8)
 
 
-def train(encoded: DataFrame) -> LogBilinear:
+def _sample(texts: DataFrame, tokens: int) -> np.ndarray:
+    """The units of about FIRST_TOKENS of all ``tokens``, as spans chosen by hash, in mixed order."""
+    limit = min(1.0, FIRST_TOKENS / max(tokens, 1)) * (1 << 40)
+    starts = F.filter(F.sequence(F.lit(0), F.octet_length("units") - 1, F.lit(SPAN)),
+                      lambda i: F.pmod(F.xxhash64("row_id", i), F.lit(1 << 40)) < F.lit(limit))
+    spans = [r[0] for r in texts.select(F.explode(F.transform(starts, lambda i: F.substring("units", i + 1, F.lit(SPAN))))).collect()]
+    order = np.random.default_rng(0).permutation(len(spans))
+    return np.frombuffer(b"".join(spans[i] for i in order), np.uint8)
+
+
+def train(encoded: DataFrame, corpus: Corpus) -> LogBilinear:
     """Learn from the ``units`` of all encoded texts that are not held out."""
     spark = encoded.sparkSession
-    texts = encoded.where("NOT held_out").select("units")
-    sample = texts.where(F.octet_length("units") < FIRST_BYTES // 100).limit(FIRST_BYTES // 1000)
-    units = np.frombuffer(b"".join(r["units"] for r in sample.collect()), np.uint8)[:FIRST_BYTES]
-    frequency = np.bincount(units, minlength=UNITS) + 1.0
-    frequency /= frequency.sum()
+    texts = encoded.where("NOT held_out").select("row_id", "units")
+    units, frequency = _sample(texts, corpus.tokens), corpus.frequency()
     first = Trainer(LogBilinear.start(frequency), frequency, rate=0.1)
     for _ in range(max(2, -(-FIRST_STEPS * BATCH // max(len(units), BATCH))) if len(units) else 0):
         first.learn(units)
     shared = spark.sparkContext.broadcast(first.model.values())
-    parts = texts.mapInArrow(_improve(shared, frequency), "place bigint, value double, tokens bigint")
+    parts = texts.select("units").mapInArrow(_improve(shared, frequency), "place bigint, value double, tokens bigint")
     mean = parts.groupBy("place").agg((F.sum("value") / F.sum("tokens")).alias("value")).orderBy("place").toArrow()
     return LogBilinear.of(mean["value"].to_numpy()) if mean.num_rows else first.model
 
@@ -316,7 +334,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     encoded = write_table(
         rows.mapInArrow(_encode(shared), ENCODED).withColumn("row_id", F.monotonically_increasing_id()),
         spark, "encoded_texts")
-    model = spark.sparkContext.broadcast(train(encoded))
+    model = spark.sparkContext.broadcast(train(encoded, corpus))
 
     # Words outside the head are rare, so no key of this join is hot.
     rare = encoded.select(F.col("row_id").alias("of"), F.explode("rare").alias("rare_word"))

@@ -221,3 +221,19 @@ def test_language_model_learns_order(spark, empty):
     assert found[0].train_tokens == sum(len((t or "").split()) + 1 for i, t in rows if i % 10)
     held_out = [found[i] for i in range(0, 400, 10)]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
+
+
+def test_language_model_learns_from_all_places_and_lengths(spark):
+    """Made-up languages, stored one after the other, and texts of over 20,000 words."""
+    pick = random.Random(4)
+
+    def text(c, n):
+        start = pick.randrange(30)
+        return " ".join(f"{c}{(start + i) % 30}{c}" for i in range(n))
+
+    late = [(i, text("a", 30)) for i in range(2500)] + [(i, text("b", 30)) for i in range(2500, 2800)]
+    for rows, first in ((late, 2500), ([(i, text("a", 21000)) for i in range(11)], 0)):
+        docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+        found = score_texts(docs, F.col("doc_id") % 10 == 0).where(f"held_out AND doc_id >= {first}")
+        score, base = found.agg(F.sum("score"), F.sum("base_score")).first()
+        assert score > 0.5 * base, (first, score / base)
