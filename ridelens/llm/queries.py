@@ -15,6 +15,7 @@ from ridelens.llm.language_model import score_texts
 from ridelens.llm.line_windows import remove_repeated_lines
 from ridelens.llm.ordinal_quality import fit_quality_model, grade_columns
 from ridelens.llm.packing import pack_documents
+from ridelens.llm.relative_parsing import remove_repeated_passages
 from ridelens.llm.sentence_pieces import decode_pieces, encode_pieces
 from ridelens.llm.similarity_join import similar_documents
 from ridelens.llm.token_store import read_token_store, write_token_store
@@ -101,3 +102,12 @@ def decoded_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     found = decode_pieces(encode_pieces(_table(spark, data_dir, "documents"), model), model)
     return found.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_pieces"), _ids_crc32(),
                         F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
+
+
+def documents_without_shared_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of words, how many lie in 13-word windows of earlier ones, and a digest of the others."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = remove_repeated_passages(docs, size=13, report="words")
+    white = r"[\x20\x09-\x0D]+"
+    kept = F.regexp_replace(F.coalesce("text", F.lit("")), f"^{white}|{white}$", "")
+    return found.select("doc_id", "words.*", F.sha2(F.regexp_replace(kept, white, " ").cast("binary"), 256).alias("kept_sha256"))
