@@ -40,7 +40,7 @@ from ridelens.llm.words import as_texts, coded_words, hash_words, mix
 
 WINDOW = 13
 GRAM = 6
-PART_BYTES = 8 << 20
+PART_BYTES = 3 << 20
 # Anchors with more pieces of text than this are split by window, which bounds the index of a block.
 COMMON = 10_000
 NO_ID = -(1 << 63)
