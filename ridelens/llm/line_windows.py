@@ -19,7 +19,8 @@ characters are too short to be a passage and are left alone.
 
 Defined cases: a null text stays null; texts of fewer than three lines stay as
 they are; rows that share both ``doc_id`` and text are one document and are cut
-alike; a null ``doc_id`` comes first in the order; an empty table gives an
+alike, while different texts with one ``doc_id`` are cut in a fixed order; a
+null ``doc_id`` comes first in the order; an empty table gives an
 empty result; other columns pass through unchanged, whatever they are called.
 """
 
@@ -44,7 +45,7 @@ BLANK = " \t\r\n"
 NO_ID = -(1 << 63)
 TEXT_BYTES = 2 << 20
 # Full-width values stand first and side by side, which compresses best on the way.
-WINDOWS = "hash bigint, version bigint, first int, length int, id bigint, later boolean"
+WINDOWS = "hash bigint, version int, first int, length int, id bigint, later boolean"
 
 
 def _with(value: Column, use) -> Column:
@@ -107,10 +108,18 @@ def _lines(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     return begin, ends[last], hash_of(starts[first], np.append(starts[first[1:]], len(raw)))
 
 
-def _moved(ids: np.ndarray, first: np.ndarray, same: np.ndarray) -> np.ndarray:
+def _moved(place: tuple[np.ndarray, ...], same: np.ndarray) -> np.ndarray:
     """For sorted windows but the first: whether they stand elsewhere than the first one of their hash."""
-    group = np.maximum.accumulate(np.where(np.append(False, same), 0, np.arange(len(ids))))[1:]
-    return (ids[1:] != ids[group]) | (first[1:] != first[group])
+    group = np.maximum.accumulate(np.where(np.append(False, same), 0, np.arange(len(same) + 1)))[1:]
+    return np.any([x[1:] != x[group] for x in place], axis=0)
+
+
+def _merged(owner: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Windows that come in order, merged where they overlap or touch: the number of each run's first one, and its end."""
+    if not len(owner):
+        return owner, last
+    opens = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (first[1:] > last[:-1])))
+    return opens, last[np.append(opens[1:], len(owner)) - 1]
 
 
 def _windows(size: int):
@@ -135,16 +144,21 @@ def _windows(size: int):
                 first = begin[whole] - at[owner]
                 length = end[whole + size - 1] - begin[whole]
                 hash_ = hash_[whole]
-                ids = batch.column(0).to_numpy()[owner + start]
-                order = np.lexsort((first, ids, hash_))
+                ids, versions = (batch.column(i).to_numpy()[owner + start] for i in (0, 1))
+                order = np.lexsort((first, versions, ids, hash_))
                 same = hash_[order[1:]] == hash_[order[:-1]]
                 later = np.zeros(len(order), bool)
-                later[order[1:]] = same & _moved(ids[order], first[order], same)
-                # The first of a hash here stands for it. Later ones are settled and go anywhere.
-                spread = mix(hash_ + np.arange(1, len(order) + 1).astype(np.uint64))
+                later[order[1:]] = same & _moved((ids[order], versions[order], first[order]), same)
+                # The first of a hash here stands for it. Later ones are settled, so their runs go anywhere.
+                runs = np.flatnonzero(later)
+                opens, ends = _merged(owner[runs], first[runs], (first + length)[runs])
+                runs = runs[opens]
+                sent = np.concatenate([np.flatnonzero(~later), runs])
+                hash_[runs] = mix(hash_[runs] + runs.astype(np.uint64))
+                length[runs] = ends - first[runs]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.where(later, spread, hash_).view(np.int64)), batch.column(1).take(pa.array(owner + start)),
-                    pa.array(first.astype(np.int32)), pa.array(length.astype(np.int32)), pa.array(ids), pa.array(later)],
+                    pa.array(hash_[sent].view(np.int64)), pa.array(versions[sent]), pa.array(first[sent].astype(np.int32)),
+                    pa.array(length[sent].astype(np.int32)), pa.array(ids[sent]), pa.array(later[sent])],
                     names=[field.split()[0] for field in WINDOWS.split(", ")])
 
     return windows
@@ -194,10 +208,10 @@ def remove_repeated_lines(docs: DataFrame, size: int = WINDOW, min_chars: int =
     passage is. Only the places to cut return to the documents.
     """
     text = F.col("text").cast("string")
-    keys = [F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("version")]
+    keys = [F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("id"), F.hash(text).alias("version")]
     windows = docs.select(*keys, text.alias("text")).mapInArrow(_windows(size), WINDOWS)
-    # Rows of one document have the same places and the same rank.
-    rank = F.rank().over(Window.partitionBy("hash").orderBy("id", "first"))
+    # Rows of one document have the same places and the same rank; other texts with its id come after it.
+    rank = F.rank().over(Window.partitionBy("hash").orderBy("id", "version", "first"))
     later = windows.withColumn("rank", rank).where(F.col("later") | (F.col("rank") > 1))
     # Places travel as plain rows: few of a document's meet before, and sets of one are large.
     places = later.select(F.col("version").alias("cut_version"), "first", "length", F.col("id").alias("cut_id"))
