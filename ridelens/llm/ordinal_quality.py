@@ -12,9 +12,10 @@ punctuation and case), for the share of words of each shape (capitals, last
 character), and for the share of words that repeat the word before them.
 
 Defined cases: a null text is empty; ratings that are null or have no document
-are not learned from; repeated ratings count each; without any rating, fitting
-fails with a ValueError; an empty table gives an empty result; other columns
-pass through unchanged.
+are not learned from; repeated ratings count each; without any rating, fitting fails
+with a ValueError; if no rated document is in the table, every text gets the
+shares of the grades among the ratings; an empty table gives an empty result;
+other columns pass through unchanged, whatever they are called.
 """
 
 from __future__ import annotations
@@ -131,6 +132,14 @@ def _sample_features(batches):
             ], names=["grade", "buckets", "shares"])
 
 
+def _uninformed(totals: dict[int, int]) -> OrdinalModel:
+    """A model that knows no texts: it gives the shares of the grades in ``totals``."""
+    counts = np.array([totals.get(grade, 0) for grade in range(max(totals, default=1) + 1)]) + 1e-9
+    above = 1 - np.cumsum(counts)[:-1] / counts.sum() if len(counts) > 1 else np.array([0.5])
+    above = np.clip(above, 1e-9, 1 - 1e-9)
+    return OrdinalModel(np.zeros(WORD_BUCKETS), np.zeros(SHAPES + 1), np.log(1 - above) - np.log(above))
+
+
 def fit_quality_model(docs: DataFrame, ratings: DataFrame, per_grade: int = SAMPLE_PER_GRADE) -> OrdinalModel:
     """Learn from ``ratings`` (``doc_id``, ``grade``) of ``docs`` (``doc_id``, ``text``).
 
@@ -140,15 +149,17 @@ def fit_quality_model(docs: DataFrame, ratings: DataFrame, per_grade: int = SAMP
     """
     known = ratings.select(F.col("doc_id").alias("rated_id"), F.col("grade").cast("int")).dropna()
     totals = {r["grade"]: r["count"] for r in known.groupBy("grade").count().collect()}
-    if not totals:
+    if not totals and not docs.isEmpty():
         raise ValueError("there are no ratings to learn from")
+    if not totals:
+        return _uninformed(totals)
     share = F.element_at(F.create_map(*[F.lit(v) for g, n in totals.items() for v in (g, per_grade / n)]), F.col("grade"))
     sample = known.where(F.pmod(F.xxhash64("rated_id"), F.lit(1 << 20)) < share * (1 << 20))
-    rows = docs.join(F.broadcast(sample), F.col("doc_id") == F.col("rated_id")).select(
-        "grade", F.col("text").cast("string").alias("text"))
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    rows = texts.join(F.broadcast(sample), F.col("doc_id") == F.col("rated_id")).select("grade", "text")
     found = rows.mapInArrow(_sample_features, "grade int, buckets array<int>, shares array<float>").toArrow()
     if not found.num_rows:
-        raise ValueError("no rated document was found")
+        return _uninformed(totals)
     grade = found["grade"].to_numpy().astype(np.int64)
     buckets = found["buckets"].combine_chunks()
     owner = np.repeat(np.arange(len(grade)), pc.list_value_length(buckets).to_numpy(zero_copy_only=False))
