@@ -21,6 +21,15 @@ from ridelens.session import write_table
 
 # A document goes only if the model is fairly sure that it is poor or toxic.
 MIN_TOP_PROBABILITY = 0.3
+# A document that keeps less of its text than this was mostly a copy; what is left are shreds without context.
+MIN_SHARE_LEFT = 0.5
+
+
+def _new_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column has it."""
+    while name.lower() in {c.lower() for c in docs.columns}:
+        name += "_"
+    return name
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,17 +40,25 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without passages that an earlier one has; those of which nothing is left go."""
-    cut = remove_repeated_lines(docs, report="removed_lines")
-    gone = (F.col("removed_lines") > 0) & (F.btrim("text", F.lit(" \t\r\n")) == "")
-    return cut.where(~F.coalesce(gone, F.lit(False))).select(*docs.columns)
+    """Documents without passages that an earlier one has; those that lose most of their text go."""
+    size = _new_name(docs, "size")
+    cut = remove_repeated_lines(docs.withColumn(size, F.length("text")))
+    left = F.length("text") >= MIN_SHARE_LEFT * F.col(size)
+    return cut.where(F.coalesce(left, F.lit(True))).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest ``doc_id`` of every group that similarities of 0.8 connect."""
-    groups = similar_documents(docs)
-    others = groups.where(F.col("component_id") != F.col("doc_id")).select(F.col("doc_id").alias("other"))
-    return docs.join(others, F.col("doc_id") == F.col("other"), "left_anti")
+    """The row with the smallest ``doc_id`` of every group that similarities of 0.8 connect.
+
+    Every row has a key of its own, so repeated rows count as copies, and other
+    texts with the same ``doc_id`` stay.
+    """
+    keyed = write_table(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")),
+                        spark, "keyed_documents")
+    groups = similar_documents(keyed.select(F.col("key").alias("doc_id"), "row.text"))
+    members = groups.join(keyed.select("key", F.col("row.doc_id").alias("id")), F.col("doc_id") == F.col("key"))
+    kept = members.groupBy("component_id").agg(F.min(F.struct("id", "key")).alias("first")).select("first.key")
+    return keyed.join(kept, "key", "left_semi").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
