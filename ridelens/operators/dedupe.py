@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelens.columns import TRIP_COLUMNS, TRIP_SCHEMA
@@ -47,6 +47,17 @@ def latest_per_ride(trips: DataFrame) -> DataFrame:
     return best.select("_row.*")
 
 
+def current_rides(trips: DataFrame, ties: list[str]) -> DataFrame:
+    """One row per non-null ride id: the latest delivery, as in ``latest_per_ride``, with a stated choice among ties.
+
+    Rows that tie in file month and ``ended_at`` are ordered by ``ties``, nulls last, and the first is kept.
+    """
+    latest = Window.partitionBy("ride_id").orderBy(
+        file_month().desc(), F.col("ended_at").desc(), *[F.col(c).asc_nulls_last() for c in ties])
+    rows = trips.where(F.col("ride_id").isNotNull()).withColumn("_rank", F.row_number().over(latest))
+    return rows.where("_rank = 1").drop("_rank")
+
+
 # Kinds of parts of a merged table: the rows of one merge, or all rides so far.
 CHANGES, ALL_RIDES = "changes", "all"
 

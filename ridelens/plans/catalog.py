@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from ridelens.plans import (
-    analysis, durations, fleet, modelling, planning, raw_files, records, station_codes, streams, trip_tables, usage,
+    analysis, durations, fleet, modelling, planning, raw_files, records, riders, station_codes, stations, streams, trip_tables, usage,
     weather,
 )
 
@@ -115,4 +115,9 @@ QUERIES.update({
     "station_demand_forecast": fleet.station_demand_forecast,
     "station_code_crosswalk": station_codes.station_code_crosswalk,
     "monthly_figures_by_delivery": records.monthly_figures_by_delivery,
+    "rider_difference_intervals": riders.rider_difference_intervals,
+    "rides_taken_together": riders.rides_taken_together,
+    "overnight_rebalancing_plan": stations.overnight_rebalancing_plan,
+    "station_outages": stations.station_outages,
+    "stream_quiet_station_alerts": streams.stream_quiet_station_alerts,
 })

@@ -29,13 +29,10 @@ def _uses(trips: DataFrame) -> DataFrame:
     return trips.select(F.inline(F.array(*ends))).where(F.col("station_code").isNotNull())
 
 
-def station_code_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every station code of the trips with its usual name and point, and its entry in the station list.
-
-    Of the listed stations with the code's name, the nearest is taken; if none has it, the
-    nearest of all. ``matched_by`` tells which, and is null if neither name nor point leads anywhere.
-    """
-    uses = _uses(pipeline.trips(spark, data_dir))
+def located_codes(spark: SparkSession, trips: DataFrame) -> DataFrame:
+    """Every station code with its number of uses, its most frequent name, and the median point of its uses."""
+    # The names and both medians, which count before they rank, read this narrow table instead of the trips.
+    uses = write_table(_uses(trips), spark, "station_uses")
     names = uses.groupBy("station_code", "station_name").agg(F.count(F.lit(1)).alias("uses"))
     by_frequency = F.struct(-F.col("uses"), "station_name")
     codes = names.groupBy("station_code").agg(
@@ -46,8 +43,16 @@ def station_code_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
         middle = binned_median(located, ["station_code"], axis, BIN_DEGREES).withColumnRenamed("median", axis)
         codes = codes.join(middle, "station_code", "left")
     # One row per station code from here on.
-    codes = write_table(codes, spark, "station_codes")
+    return write_table(codes, spark, "station_codes")
+
 
+def station_code_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station code of the trips with its usual name and point, and its entry in the station list.
+
+    Of the listed stations with the code's name, the nearest is taken; if none has it, the
+    nearest of all. ``matched_by`` tells which, and is null if neither name nor point leads anywhere.
+    """
+    codes = located_codes(spark, pipeline.trips(spark, data_dir))
     stations = read_station_directory(spark, data_dir).select(
         "station_id", "station_name", "latitude", "longitude")
     listed = stations.select(_plain("station_name").alias("plain_name"), "station_id",

@@ -78,3 +78,11 @@ def stream_upsert_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = _locations(spark, "stream_upsert_trips", data_dir)
     streams.upsert_stream(_source(spark, data_dir), target, checkpoint).awaitTermination()
     return merged_rides(spark, target)
+
+
+def stream_quiet_station_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for stations without a start for a day, closed when riders return."""
+    target, checkpoint = _locations(spark, "stream_quiet_station_alerts", data_dir)
+    streams.quiet_station_alerts(_source(spark, data_dir), target, checkpoint).awaitTermination()
+    return streams.latest_snapshot(
+        spark, target, "station_code string, quiet_since timestamp_ntz, resumed_at timestamp_ntz")

@@ -17,6 +17,9 @@ left off without losing or repeating rows.
 * ``upsert_stream``: every micro-batch is merged into the one-row-per-ride
   table; the merge is idempotent, so a batch replayed after a restart
   changes nothing.
+* ``quiet_station_alerts``: the state holds each station's first and last
+  start per calendar day. That is enough to correct every alert, however late
+  a start arrives, and does not grow with the trips.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ from ridelens.columns import TRIP_SCHEMA
 from ridelens.operators.cleaning import clean_trips
 from ridelens.operators.dedupe import merge_latest_into
 from ridelens.operators.enrich import enrich_trips
+from ridelens.operators.silences import quiet_periods
 from ridelens.session import list_names, path_exists
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -96,6 +100,17 @@ def running_counts(grouped_rows: DataFrame, keys: Sequence[str], name: str, targ
     return _run(writer, available_now)
 
 
+def quiet_station_alerts(records: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the table of stations that had no start for a day; each micro-batch snapshots all alerts as they stand."""
+    starts = records.where(F.col("start_station_id").isNotNull() & F.col("started_at").isNotNull())
+    days = starts.groupBy(F.col("start_station_id").alias("station_code"), F.to_date("started_at").alias("day")).agg(
+        F.min("started_at").alias("first_at"), F.max("started_at").alias("last_at"))
+    snapshot = _snapshot_writer(target)
+    writer = days.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, epoch: snapshot(quiet_periods(batch), epoch))
+    return _run(writer, available_now)
+
+
 def use_disk_state_store(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (on local disk, checkpointed) unless a store is configured."""
     current = spark.conf.get(_PROVIDER_KEY, None)
