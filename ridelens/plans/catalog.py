@@ -120,4 +120,8 @@ QUERIES.update({
     "overnight_rebalancing_plan": stations.overnight_rebalancing_plan,
     "station_outages": stations.station_outages,
     "stream_quiet_station_alerts": streams.stream_quiet_station_alerts,
+    "same_route_rider_gap": riders.same_route_rider_gap,
+    "service_areas": riders.service_areas,
+    "station_demand_breaks": stations.station_demand_breaks,
+    "similar_station_names": stations.similar_station_names,
 })

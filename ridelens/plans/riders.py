@@ -1,12 +1,15 @@
-"""How casual riders and members differ: how certain it is, and who rides together."""
+"""How casual riders and members differ: how certain it is, on equal routes, in company, and by area."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelens.columns import CASUAL, MEMBER
+from ridelens.columns import CASUAL, MEMBER, UNKNOWN_STATION_NAME
 from ridelens.functions import weekday_name
+from ridelens.operators.communities import find_areas, modularity
 from ridelens.operators.companions import rides_with_companions
 from ridelens.operators.dedupe import current_rides
 from ridelens.operators.median_intervals import median_difference_intervals
@@ -35,3 +38,74 @@ def rides_taken_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.groupBy(F.col("kind").alias("member_casual"), "weekday").agg(
         F.sum(F.when(F.col("companion").isNull(), F.col("rides"))).alias("rides"),
         of(MEMBER).alias("with_member"), of(CASUAL).alias("with_casual"))
+
+
+def _known_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline.cleaned(spark, data_dir).where(F.col("end_station_name") != UNKNOWN_STATION_NAME)
+
+
+def same_route_rider_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much longer casual riders take than members with the same bike type, on any route and on the same one.
+
+    Rides are counted per distinct duration first, so every comparison is a running count.
+    """
+    def rides(kind: str):
+        return F.count_if(F.col("member_casual") == kind)
+
+    counts = _known_routes(spark, data_dir).groupBy(
+        "rideable_type", "start_station_name", "end_station_name", "used_time").agg(
+        rides(CASUAL).alias("casual"), rides(MEMBER).alias("members"))
+
+    def compared(keys: list[str], casual: str, members: str, minutes: str) -> tuple:
+        """Peers' number, and sums over casual rides: of the minutes beyond the peers' mean, and of the share they exceed."""
+        group = Window.partitionBy(*keys)
+        peers = F.sum(members).over(group)
+        shorter = F.sum(members).over(group.orderBy("used_time")) - F.col(members) / 2
+        mean = F.try_divide(F.sum(minutes).over(group), peers)
+        return peers, F.col(casual) * (F.col("used_time") - mean), F.try_divide(F.col(casual) * shorter, peers)
+
+    member_minutes = F.col("members") * F.col("used_time")
+    route = compared(["rideable_type", "start_station_name", "end_station_name"], "casual", "members", "minutes")
+    routes = counts.withColumn("minutes", member_minutes).select(
+        "rideable_type", "used_time", "members", "minutes", "casual",
+        *[c.alias(n) for c, n in zip(route, ["peers", "route_gap", "route_longer"])])
+    has_peer = F.col("peers") > 0
+    times = routes.groupBy("rideable_type", "used_time").agg(
+        F.sum("members").alias("members"), F.sum("minutes").alias("minutes"),
+        F.sum(F.when(has_peer, F.col("casual")).otherwise(0)).alias("casual"),
+        *[F.sum(F.when(has_peer, F.col(c)).otherwise(0)).alias(c) for c in ("route_gap", "route_longer")])
+    _, gap, longer = compared(["rideable_type"], "casual", "members", "minutes")
+    total = times.select("*", gap.alias("bike_gap"), longer.alias("bike_longer")).groupBy("rideable_type").agg(
+        F.sum("casual").alias("casual_rides"),
+        *[F.try_divide(F.sum(c), F.sum("casual")).alias(name) for c, name in [
+            ("bike_gap", "bike_gap_minutes"), ("bike_longer", "bike_longer_share"),
+            ("route_gap", "route_gap_minutes"), ("route_longer", "route_longer_share")]])
+    return total.where("casual_rides > 0")
+
+
+def _areas(table: pa.Table) -> pa.Table:
+    """The areas of one rider type, named after their first station."""
+    ends = pa.chunked_array([*table["start_station_name"].chunks, *table["end_station_name"].chunks])
+    names, places = np.unique(ends.to_numpy(), return_inverse=True)
+    start, end = places.reshape(2, -1)
+    traffic = np.zeros((len(names), len(names)))
+    np.add.at(traffic, (start, end), table["rides"].to_numpy())
+    traffic = (traffic + traffic.T) / (2 * traffic.sum())
+    areas = find_areas(traffic)
+    # Names ascend, so an area's first one comes first.
+    first = np.unique(areas, return_index=True)[1]
+    return pa.table({
+        "member_casual": pa.repeat(table["member_casual"][0], len(names)), "station_name": pa.array(names, pa.string()),
+        "area": pa.array(names[first[areas]], pa.string()), "modularity": np.full(len(names), modularity(traffic, areas))})
+
+
+def service_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas of stations within which each rider type mostly travels.
+
+    Rides become counts per route, so a rider type's network, which one task
+    divides, grows with the number of stations and not with the rides.
+    """
+    routes = _known_routes(spark, data_dir).groupBy("member_casual", "start_station_name", "end_station_name").agg(
+        F.count(F.lit(1)).alias("rides"))
+    return routes.groupBy("member_casual").applyInArrow(
+        _areas, "member_casual string, station_name string, area string, modularity double")

@@ -16,7 +16,7 @@ from ridelens.sources.tables import read_station_directory
 BIN_DEGREES = 1e-7
 
 
-def _plain(name: str) -> Column:
+def plain_name(name: str) -> Column:
     """A station name without case and outer white space."""
     return F.lower(F.regexp_replace(name, r"(?U)^\s+|\s+$", ""))
 
@@ -55,10 +55,10 @@ def station_code_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = located_codes(spark, pipeline.trips(spark, data_dir))
     stations = read_station_directory(spark, data_dir).select(
         "station_id", "station_name", "latitude", "longitude")
-    listed = stations.select(_plain("station_name").alias("plain_name"), "station_id",
+    listed = stations.select(plain_name("station_name").alias("plain_name"), "station_id",
                              F.col("latitude").alias("listed_lat"), F.col("longitude").alias("listed_lng"))
     distance = haversine_m("latitude", "longitude", "listed_lat", "listed_lng")
-    by_name = codes.join(listed, _plain("station_name") == F.col("plain_name")).groupBy("station_code").agg(
+    by_name = codes.join(listed, plain_name("station_name") == F.col("plain_name")).groupBy("station_code").agg(
         F.min(F.struct(distance.alias("distance_m"), "station_id")).alias("named"))
     named = codes.join(by_name, "station_code", "left")
     points = named.where(F.col("named").isNull() & F.col("latitude").isNotNull()).select(

@@ -1,4 +1,4 @@
-"""Reports that keep stations in service: bikes to carry overnight and stations that fall silent."""
+"""Reports that keep stations in service: bikes to carry overnight, silences, changes of demand, and doubtful names."""
 
 from __future__ import annotations
 
@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.columns import EARTH_RADIUS_M
+from ridelens.operators.breaks import level_periods
 from ridelens.operators.dedupe import current_rides
+from ridelens.operators.misspellings import close_spellings
 from ridelens.operators.silences import unlikely_silences
 from ridelens.operators.transport import cheapest_transport
 from ridelens.plans import pipeline
-from ridelens.plans.station_codes import located_codes
+from ridelens.plans.station_codes import located_codes, plain_name
 from ridelens.session import write_table
+from ridelens.sources.tables import read_station_directory
 
 # The chance by which a silence is called unlikely.
 CHANCE = 0.01
@@ -71,3 +74,52 @@ def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
                          spark, "station_starts")
     beyond = math.log(max(starts.count(), 1) / CHANCE)
     return unlikely_silences(starts, math.log(1 / CHANCE)).withColumn("beyond_chance", F.col("missed_starts") > beyond)
+
+
+def station_demand_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of at least four weeks in which a station's share of all rides kept one level."""
+    sunday = F.date_sub(F.to_date("started_at"), F.dayofweek("started_at") - 1)
+    counts = write_table(pipeline.cleaned(spark, data_dir).groupBy("start_station_name", sunday.alias("week")).agg(
+        F.count(F.lit(1)).alias("trips")), spark, "station_weeks")
+    # One row per week of the calendar.
+    totals = counts.groupBy("week").agg(F.sum("trips").alias("all")).orderBy("week").collect()
+    weeks, rides = np.array([r.week for r in totals], "datetime64[D]"), np.array([r["all"] for r in totals])
+
+    def periods(table: pa.Table) -> pa.Table:
+        trips = np.zeros(len(weeks), np.int64)
+        trips[np.searchsorted(weeks, table["week"].to_numpy().astype("datetime64[D]"))] = table["trips"].to_numpy()
+        shares = trips / rides
+        found = level_periods(shares)
+        return pa.table({
+            "start_station_name": pa.repeat(table["start_station_name"][0], len(found)),
+            "first_week": weeks[[a for a, _ in found]], "last_week": weeks[[b - 1 for _, b in found]],
+            "trips": [int(trips[a:b].sum()) for a, b in found], "mean_share": [float(shares[a:b].mean()) for a, b in found]})
+
+    return counts.groupBy("start_station_name").applyInArrow(
+        periods, "start_station_name string, first_week date, last_week date, trips bigint, mean_share double")
+
+
+def similar_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of station names at most two edits apart, which may be one station spelt in two ways."""
+    ends = F.array(*[F.struct(F.col(f"{end}_station_name").alias("name"), F.col(f"{end}_station_id").alias("code"))
+                     for end in ("start", "end")])
+    uses = pipeline.trips(spark, data_dir).select(F.inline(ends)).where("name IS NOT NULL")
+    uses = write_table(uses.groupBy("name", "code").agg(F.count(F.lit(1)).alias("uses")), spark, "station_name_uses")
+    listed = read_station_directory(spark, data_dir).select(F.col("station_name").alias("name"), F.lit(0).alias("uses"))
+    names = uses.select("name", "uses").unionByName(listed).where("name IS NOT NULL").groupBy("name").agg(
+        F.sum("uses").alias("uses")).withColumn("spelling", plain_name("name"))
+    names = write_table(names, spark, "station_names")
+
+    close = close_spellings(names, "spelling", 2)
+    same = names.select(F.col("spelling").alias("a"), F.col("spelling").alias("b"), F.lit(0).alias("edits")).distinct()
+    both = close.unionByName(close.select(F.col("b").alias("a"), F.col("a").alias("b"), "edits")).unionByName(same)
+    one, other = [names.select(F.col("name").alias(f"name_{x}"), F.col("uses").alias(f"uses_{x}"),
+                               F.col("spelling").alias(f"spelling_{x}")) for x in "ab"]
+    pairs = both.join(one, F.col("a") == F.col("spelling_a")).join(other, F.col("b") == F.col("spelling_b")).where(
+        "name_a < name_b")
+    codes = uses.where("code IS NOT NULL").select("name", "code")
+    common = pairs.select(F.col("name_a").alias("first"), F.col("name_b").alias("second")).join(
+        codes.select(F.col("name").alias("first"), "code"), "first").join(
+        codes.select(F.col("name").alias("second"), "code"), ["second", "code"], "left_semi").select("first", "second").distinct()
+    return pairs.join(common, (F.col("name_a") == F.col("first")) & (F.col("name_b") == F.col("second")), "left").select(
+        "name_a", "name_b", "edits", "uses_a", "uses_b", F.col("first").isNotNull().alias("shared_code"))

@@ -1,12 +1,15 @@
 """Uncertainty of the rider difference and rides taken together, on simulated rides."""
 
 import datetime
+import itertools
 import random
 
 import numpy as np
 
+from ridelens.operators.communities import find_areas, modularity
 from ridelens.operators.companions import rides_with_companions
 from ridelens.operators.median_intervals import median_difference_intervals, redrawn_medians
+from ridelens.plans import pipeline, riders
 
 
 def _intervals(spark, rows):
@@ -74,3 +77,40 @@ def test_companions_equal_all_pairs(spark):
             expected[key] = expected.get(key, 0) + 1
     found = rides_with_companions(table, ["route"], "rider", 120, ["day"]).collect()
     assert {(r.kind, r.day, r.companion): r.rides for r in found} == expected
+
+
+def test_areas_recover_planted_ones_and_cannot_be_improved():
+    pick = np.random.default_rng(2)
+    planted = np.arange(60) % 4
+    traffic = pick.poisson(np.where(np.equal.outer(planted, planted), 6.0, 0.5)).astype(float)
+    traffic = (traffic + traffic.T) / (2 * traffic.sum())
+    areas = find_areas(traffic)
+    assert len(set(zip(planted, areas))) == 4 == len(set(areas))
+    noise = pick.exponential(1, (25, 25)) ** 3
+    noise = (noise + noise.T) / (2 * noise.sum())
+    areas = find_areas(noise)
+    reached = modularity(noise, areas)
+    for node in range(25):
+        for target in range(areas.max() + 2):
+            moved = np.where(np.arange(25) == node, target, areas)
+            assert modularity(noise, moved) <= reached + 1e-6
+    for a in range(areas.max() + 1):
+        for b in range(a):
+            assert modularity(noise, np.where(areas == a, b, areas)) <= reached + 1e-6
+
+
+def test_service_areas_name_their_first_station(spark, sf001):
+    rows = riders.service_areas(spark, sf001).collect()
+    trips = pipeline.cleaned(spark, sf001).where("end_station_name != 'E_station'").select(
+        "member_casual", "start_station_name", "end_station_name").collect()
+    for rider in ("member", "casual"):
+        area = {r.station_name: r.area for r in rows if r.member_casual == rider}
+        routes = [(t[1], t[2]) for t in trips if t[0] == rider]
+        assert set(area) == {name for route in routes for name in route}
+        assert all(first == min(n for n in area if area[n] == first) for first in set(area.values()))
+        ends = {}
+        for name in itertools.chain(*routes):
+            ends[area[name]] = ends.get(area[name], 0) + 1 / (2 * len(routes))
+        inside = sum(area[a] == area[b] for a, b in routes) / len(routes)
+        reached = {r.modularity for r in rows if r.member_casual == rider}
+        assert len(reached) == 1 and np.isclose(reached.pop(), inside - sum(x * x for x in ends.values()))

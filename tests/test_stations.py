@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from ridelens.columns import TRIP_SCHEMA
+from ridelens.operators.breaks import level_periods
 from ridelens.operators.silences import next_starts
 from ridelens.operators.transport import cheapest_transport
 from ridelens.plans import stations
@@ -114,3 +115,47 @@ def test_alerts_rise_close_and_are_corrected(spark, tmp_path):
     assert run(start("A", "06"), start("B", "04")) == [("A", 1, 6), ("B", 4, None)]
     # A late start splits the silence of A, and another ends that of B.
     assert run(start("A", "03"), start("B", "05")) == [("A", 1, 3), ("A", 3, 6)]
+
+
+def _cheapest_division(series, shortest):
+    """All divisions in order of cost, periods and breaks; the first is right."""
+    n = len(series)
+    penalty = 4 * np.log(n) * np.mean(np.diff(series) ** 2) / 2
+    found = []
+    for count in range(n // shortest):
+        for breaks in itertools.combinations(range(shortest, n), count):
+            edges = [0, *breaks, n]
+            if min(np.diff(edges)) >= shortest:
+                parts = [series[a:b] for a, b in zip(edges, edges[1:])]
+                found.append((round(sum(((p - p.mean()) ** 2).sum() for p in parts) + penalty * count, 9), count, edges))
+    return min(found)[2]
+
+
+def test_level_periods_equal_exhaustive_search():
+    pick = np.random.default_rng(7)
+    series = [pick.normal(np.repeat(pick.normal(0, 3, 3), [5, 6, pick.integers(4, 7)]), 0.5) for _ in range(20)]
+    for values in [*series, np.ones(12), np.repeat([1.0, 2.0], 6), np.full(9, 0.1)]:
+        edges = _cheapest_division(values, 4)
+        assert level_periods(values) == list(zip(edges, edges[1:]))
+    assert level_periods(np.arange(7.0)) == [(0, 7)] and level_periods(np.arange(1.0)) == [(0, 1)]
+
+
+def test_similar_names(spark, folder):
+    """Made-up stations: a typing error, a neighbour, another case, and a name that only the list has."""
+    day = ("2021-05-03 08:00:00", "2021-05-03 08:20:00")
+    names = [("27th St", "a"), ("28th St", "b"), ("Café Rd", "c"), ("Cafe Road", "c"), ("café rd ", "c"), ("Cafe Rd", "d")]
+    trips = []
+    for name, code in names:
+        trip = list(_trip(code, *day, "A", "B"))
+        trip[4:8] = [name, code, None, "x"]
+        trips.append(tuple(trip))
+    path = folder([*trips, trips[0]])
+    columns = ("station_id bigint, station_name string, total_docks int, docks_in_service int, status string, "
+               "latitude double, longitude double, location string")
+    spark.createDataFrame([(1, "Lake", 1, 1, "In Service", 1.0, 1.0, ""), (2, "Cake", 1, 1, "In Service", 1.0, 1.0, "")],
+                          columns).write.parquet(f"{path}/station_directory.parquet")
+    found = {tuple(r) for r in stations.similar_station_names(spark, path).collect()}
+    assert found == {
+        ("27th St", "28th St", 1, 2, 1, False), ("Cake", "Lake", 1, 0, 0, False), ("Café Rd", "café rd ", 0, 1, 1, True),
+        ("Cafe Rd", "Café Rd", 1, 1, 1, False), ("Cafe Rd", "café rd ", 1, 1, 1, False),
+        ("Cafe Rd", "Cafe Road", 2, 1, 1, False)}
