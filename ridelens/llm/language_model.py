@@ -1,17 +1,19 @@
 """Text probabilities from a log-bilinear neural language model.
 
-A token is a word or the end of its text. The model works on 256 *units*: the
+A token is a word or the end of its text. The model works on 4096 *units*: the
 end, the most frequent words, and classes that gather all other words by their
 last letters. The vectors of the four units before a token add up to a
-prediction, whose products with the vectors of all units are the scores of what
-comes next. One matrix product scores thousands of tokens at once, and because
-all units are scored, probabilities are normalised exactly. Within its class, a
-word has its share of the class's count in the corpus, with 0.1 added to every
-word and to one unknown word.
+prediction of what comes next. Units are dealt into groups: products with the
+vectors of all groups score the next unit's group, and products with the vectors
+of that group's units score the unit. Matrix products score thousands of tokens
+at once, and both steps are normalised over all they choose from, so
+probabilities add up to 1 at a small part of the work of scoring every unit.
+Within its class, a word has its share of the class's count in the corpus, with
+0.1 added to every word and to one unknown word.
 
 Counts cover all training texts. The vectors learn by noise-contrastive
-estimation: tell the true next unit from units drawn by their frequency in all
-training texts. A first model learns from a bounded sample of all of them, long
+estimation: tell the true next group, and unit of that group, from others drawn by
+their frequency in all training texts. A first model learns from a bounded sample of all of them, long
 texts in spans; then every task improves it on its own part of the
 training texts, and the results are averaged by the number of tokens.
 
@@ -42,18 +44,21 @@ from ridelens.session import write_table
 
 END = ""  # no word is empty, so the empty string can stand for a text's end
 ADDED = 0.1
-UNITS = 256
-TOP_WORDS = 127  # units 1 to 127; unit 0 is the end
-CLASSES = UNITS - TOP_WORDS - 1
+UNITS = 4096
+GROUPS = 32  # unit u is in group u % GROUPS, so that every group has frequent and rare units
+CLASSES = 128
+TOP_WORDS = UNITS - CLASSES - 1  # units 1 to TOP_WORDS; unit 0 is the end
 CONTEXT = 4
-WIDTH = 16
+WIDTH = 24
 HEAD_WORDS = 1 << 18
 COUNT_BYTES = 16 << 20
 FIRST_TOKENS = 2_000_000
 SPAN = 1000
-BATCH = 8192
-FIRST_STEPS = 400  # a small corpus is gone through again until the first model has learned so many batches
-NOISE = 32
+BATCH = 16384
+FIRST_STEPS = 250  # a small corpus is gone through again until the first model has learned so many batches
+NOISE = 16
+# What AdaGrad starts its sums of squared gradients with. A gradient is a mean over a batch, so rare units have small ones.
+FIRST_SQUARE = 1e-6
 
 
 def _class_of(words: pa.Array) -> np.ndarray:
@@ -95,18 +100,21 @@ class Corpus:
 
     def within(self, n: np.ndarray, units: np.ndarray) -> np.ndarray:
         """log10 probability of words inside their unit; 0 for words that are a unit themselves."""
-        c = units - TOP_WORDS - 1
+        c = np.maximum(units - TOP_WORDS - 1, 0)
         share = (n + ADDED) / (self.class_tokens[c] + ADDED * (self.class_distinct[c] + 1))
-        return np.where(c < 0, 0.0, np.log10(share))
+        return np.where(units <= TOP_WORDS, 0.0, np.log10(share))
 
     def frequency(self) -> np.ndarray:
-        """The share of every unit in the training texts, with 1 added to each count."""
+        """The share of every unit in the training texts; units without a token have next to none."""
         counts = np.zeros(UNITS)
         single = (self.units > 0) & (self.units <= TOP_WORDS)
         counts[self.units[single]] = self.counts[single]
         counts[TOP_WORDS + 1:] = self.class_tokens
         counts[0] = self.tokens - counts.sum()
-        return (counts + 1) / (counts + 1).sum()
+        # Words of a class can be new, so its count is never 0.
+        counts[TOP_WORDS + 1:] += 1
+        counts = np.maximum(counts, 1e-6)
+        return counts / counts.sum()
 
 
 def read_corpus(counts: DataFrame) -> Corpus:
@@ -147,10 +155,10 @@ def _encode(shared):
                 ends = np.concatenate([[0], np.cumsum(sizes)])
                 base, within, known = (
                     np.diff(np.concatenate([[0], np.cumsum(v[codes].astype(np.float64))])[ends]) for v in values)
-                sequence = np.insert(units[codes], ends[1:], 0).astype(np.uint8)
+                sequence = np.insert(units[codes], ends[1:], 0).astype(np.uint16)
                 rare = ~found[codes]
                 rare_ends = np.concatenate([[0], np.cumsum(rare)])[ends]
-                unit_ends = (ends + np.arange(len(ends))).astype(np.int32)
+                unit_ends = (2 * (ends + np.arange(len(ends)))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(start, stop - start), batch.column(1).slice(start, stop - start),
                     pa.array(sizes + 1), pa.array(known.round().astype(np.int64) + int(end_n > 0)),
@@ -166,27 +174,53 @@ ENCODED = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, ba
            "units binary, rare array<string>")
 
 
+def _log_share(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log of the chosen column's share in each row, after exponentials."""
+    top = scores.max(axis=1)
+    score = scores[np.arange(len(scores)), chosen] - top
+    return score - np.log(np.exp(scores - top[:, None]).sum(axis=1))
+
+
+def _by_group(units: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The places of each group's units."""
+    groups = units % GROUPS
+    order = np.argsort(groups, kind="stable")
+    ends = np.cumsum(np.bincount(groups, minlength=GROUPS))
+    for group in range(GROUPS):
+        places = order[ends[group - 1] if group else 0:ends[group]]
+        if len(places):
+            yield group, places
+
+
 @dataclass
 class LogBilinear:
-    """Vectors of units in each context place, and vectors and biases of units as the next token."""
+    """Vectors of units in each context place; vectors and biases of units, and of groups, as what comes next."""
 
     context: np.ndarray
     target: np.ndarray
     bias: np.ndarray
+    group_target: np.ndarray
+    group_bias: np.ndarray
 
     @classmethod
     def start(cls, frequency: np.ndarray) -> "LogBilinear":
         random = np.random.default_rng(0)
         return cls(random.normal(0, 0.1, (CONTEXT, UNITS, WIDTH)).astype(np.float32),
-                   random.normal(0, 0.1, (UNITS, WIDTH)).astype(np.float32), np.log(frequency).astype(np.float32))
+                   random.normal(0, 0.1, (UNITS, WIDTH)).astype(np.float32), np.log(frequency).astype(np.float32),
+                   random.normal(0, 0.1, (GROUPS, WIDTH)).astype(np.float32),
+                   np.log(frequency.reshape(-1, GROUPS).sum(axis=0)).astype(np.float32))
+
+    def parts(self) -> tuple[np.ndarray, ...]:
+        return self.context, self.target, self.bias, self.group_target, self.group_bias
 
     def values(self) -> np.ndarray:
-        return np.concatenate([self.context.ravel(), self.target.ravel(), self.bias]).astype(np.float64)
+        return np.concatenate([part.ravel() for part in self.parts()]).astype(np.float64)
 
     @classmethod
     def of(cls, values: np.ndarray) -> "LogBilinear":
-        parts = np.split(values.astype(np.float32), np.cumsum([CONTEXT * UNITS * WIDTH, UNITS * WIDTH]))
-        return cls(parts[0].reshape(CONTEXT, UNITS, WIDTH), parts[1].reshape(UNITS, WIDTH), parts[2])
+        shapes = [(CONTEXT, UNITS, WIDTH), (UNITS, WIDTH), (UNITS,), (GROUPS, WIDTH), (GROUPS,)]
+        ends = np.cumsum([np.prod(shape) for shape in shapes])[:-1]
+        return cls(*[part.reshape(shape) for part, shape in zip(np.split(values.astype(np.float32), ends), shapes)])
 
     def predict(self, before: np.ndarray) -> np.ndarray:
         return sum(self.context[i][before[i]] for i in range(CONTEXT))
@@ -195,65 +229,81 @@ class LogBilinear:
         """Normalised log10 probability of every unit of a sequence of texts, each with its end."""
         before, out = contexts(units), np.empty(len(units))
         for a in range(0, len(units), BATCH):
-            part = slice(a, a + BATCH)
-            scores = self.predict(before[:, part]) @ self.target.T + self.bias
-            top = scores.max(axis=1)
-            chosen = scores[np.arange(len(scores)), units[part]]
-            np.exp(scores - top[:, None], out=scores)
-            out[part] = chosen - top - np.log(scores.sum(axis=1))
+            predicted, true = self.predict(before[:, a:a + BATCH]), units[a:a + BATCH].astype(np.int64)
+            found = _log_share(predicted @ self.group_target.T + self.group_bias, true % GROUPS).astype(np.float64)
+            for group, places in _by_group(true):
+                scores = predicted[places] @ self.target[group::GROUPS].T + self.bias[group::GROUPS]
+                found[places] += _log_share(scores, true[places] // GROUPS)
+            out[a:a + BATCH] = found
         return out / np.log(10)
 
 
 def contexts(units: np.ndarray) -> np.ndarray:
     """The units before each one, nearest first; places before a text's start hold the end unit."""
-    before = np.zeros((CONTEXT, len(units)), np.uint8)
+    before = np.zeros((CONTEXT, len(units)), np.uint16)
     open_text = np.ones(len(units), bool)
     for i in range(CONTEXT):
-        shifted = np.concatenate([np.zeros(i + 1, np.uint8), units])[:len(units)]
+        shifted = np.concatenate([np.zeros(i + 1, np.uint16), units])[:len(units)]
         open_text &= shifted != 0
         before[i] = np.where(open_text, shifted, 0)
     return before
 
 
-def _per_unit(units: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Sums of the rows of ``values`` by unit."""
-    return np.stack([np.bincount(units, v, UNITS) for v in values.T], axis=1).astype(np.float32)
+def _sums(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Sums of the rows of ``values`` by place."""
+    return np.stack([np.bincount(places, v, size) for v in values.T], axis=1).astype(np.float32)
 
 
 class Trainer:
     """Noise-contrastive estimation with AdaGrad, one batch of tokens at a time.
 
-    The noise units of a batch are shared by its tokens, so that all scores come
-    from matrix products.
+    The noise of a batch is shared by its tokens, or by those with one group, so
+    that all scores come from matrix products.
     """
 
     def __init__(self, model: LogBilinear, frequency: np.ndarray, rate: float, seed: int = 0):
-        self.model, self.frequency, self.rate = model, frequency, rate
+        self.model, self.rate = model, rate
+        table = frequency.reshape(-1, GROUPS)
+        self.group_frequency = table.sum(axis=0)
+        self.within = (table / self.group_frequency).T
         self.random = np.random.default_rng(seed)
-        self.squares = [np.full_like(x, 1e-3) for x in (model.context, model.target, model.bias)]
+        self.squares = [np.full_like(x, FIRST_SQUARE) for x in model.parts()]
         self.tokens = 0
 
     def learn(self, units: np.ndarray) -> None:
         before = contexts(units)
         for a in range(0, len(units), BATCH):
-            self._step(units[a:a + BATCH], before[:, a:a + BATCH])
+            self._step(units[a:a + BATCH].astype(np.int64), before[:, a:a + BATCH])
         self.tokens += len(units)
 
+    def _contrast(self, predicted: np.ndarray, true: np.ndarray, target: np.ndarray, bias: np.ndarray,
+                  frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Gradients of the predictions, targets and biases when ``true`` is told from noise."""
+        noise = self.random.choice(len(frequency), NOISE, p=frequency)
+        chance = np.log(NOISE * frequency).astype(np.float32)
+        score = np.einsum("ij,ij->i", predicted, target[true]) + bias[true] - chance[true]
+        wrong = predicted @ target[noise].T + bias[noise] - chance[noise]
+        up = 1 / (1 + np.exp(np.clip(score, -40, 40)))
+        down = -1 / (1 + np.exp(-np.clip(wrong, -40, 40)))
+        to_target = _sums(true, up[:, None] * predicted, len(target))
+        to_bias = np.bincount(true, up, len(target)).astype(np.float32)
+        np.add.at(to_target, noise, down.T @ predicted)
+        np.add.at(to_bias, noise, down.sum(axis=0))
+        return up[:, None] * target[true] + down @ target[noise], to_target, to_bias
+
     def _step(self, true: np.ndarray, before: np.ndarray) -> None:
         m = self.model
-        noise = self.random.choice(UNITS, NOISE, p=self.frequency)
-        chance = np.log(NOISE * self.frequency).astype(np.float32)
         predicted = m.predict(before)
-        score = np.einsum("ij,ij->i", predicted, m.target[true]) + m.bias[true] - chance[true]
-        wrong = predicted @ m.target[noise].T + m.bias[noise] - chance[noise]
-        up = 1 / (1 + np.exp(score))
-        down = -1 / (1 + np.exp(-wrong))
-        toward = up[:, None] * m.target[true] + down @ m.target[noise]
-        target, bias = _per_unit(true, up[:, None] * predicted), np.bincount(true, up, UNITS).astype(np.float32)
-        np.add.at(target, noise, down.T @ predicted)
-        np.add.at(bias, noise, down.sum(axis=0))
-        context = np.stack([_per_unit(before[i], toward) for i in range(CONTEXT)])
-        for value, gradient, square in zip((m.context, m.target, m.bias), (context, target, bias), self.squares):
+        toward, group_target, group_bias = self._contrast(
+            predicted, true % GROUPS, m.group_target, m.group_bias, self.group_frequency)
+        target, bias = np.zeros_like(m.target), np.zeros_like(m.bias)
+        for group, places in _by_group(true):
+            own = slice(group, None, GROUPS)
+            more, target[own], bias[own] = self._contrast(
+                predicted[places], true[places] // GROUPS, m.target[own], m.bias[own], self.within[group])
+            toward[places] += more
+        context = np.stack([_sums(before[i], toward, UNITS) for i in range(CONTEXT)])
+        for value, gradient, square in zip(m.parts(), (context, target, bias, group_target, group_bias), self.squares):
             gradient /= len(true)
             square += gradient ** 2
             value += self.rate * gradient / np.sqrt(square)
@@ -276,17 +326,17 @@ def _improve(shared, frequency: np.ndarray):
 def _joined(column: pa.Array, rows: int = 512) -> Iterator[np.ndarray]:
     """The units of some texts after each other."""
     for at in range(0, len(column), rows):
-        yield np.frombuffer(b"".join(column.slice(at, rows).to_pylist()), np.uint8)
+        yield np.frombuffer(b"".join(column.slice(at, rows).to_pylist()), np.uint16)
 
 
 def _sample(texts: DataFrame, tokens: int) -> np.ndarray:
     """The units of about FIRST_TOKENS of all ``tokens``, as spans chosen by hash, in mixed order."""
     limit = min(1.0, FIRST_TOKENS / max(tokens, 1)) * (1 << 40)
-    starts = F.filter(F.sequence(F.lit(0), F.octet_length("units") - 1, F.lit(SPAN)),
+    starts = F.filter(F.sequence(F.lit(0), F.octet_length("units") - 1, F.lit(2 * SPAN)),
                       lambda i: F.pmod(F.xxhash64("row_id", i), F.lit(1 << 40)) < F.lit(limit))
-    spans = [r[0] for r in texts.select(F.explode(F.transform(starts, lambda i: F.substring("units", i + 1, F.lit(SPAN))))).collect()]
+    spans = [r[0] for r in texts.select(F.explode(F.transform(starts, lambda i: F.substring("units", i + 1, F.lit(2 * SPAN))))).collect()]
     order = np.random.default_rng(0).permutation(len(spans))
-    return np.frombuffer(b"".join(spans[i] for i in order), np.uint8)
+    return np.frombuffer(b"".join(spans[i] for i in order), np.uint16)
 
 
 def train(encoded: DataFrame, corpus: Corpus) -> LogBilinear:
@@ -308,7 +358,7 @@ def _score(shared):
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 rows = batch.slice(at, 512)
-                ends = np.cumsum(pc.binary_length(rows.column(5)).to_numpy())
+                ends = np.cumsum(pc.binary_length(rows.column(5)).to_numpy() // 2)
                 each = shared.value.log10(next(_joined(rows.column(5))))
                 total = np.diff(np.concatenate([[0], np.cumsum(each)])[np.concatenate([[0], ends])])
                 yield pa.RecordBatch.from_arrays([*rows.columns[:5], pa.array(total)],

@@ -237,3 +237,34 @@ def test_language_model_learns_from_all_places_and_lengths(spark):
         found = score_texts(docs, F.col("doc_id") % 10 == 0).where(f"held_out AND doc_id >= {first}")
         score, base = found.agg(F.sum("score"), F.sum("base_score")).first()
         assert score > 0.5 * base, (first, score / base)
+
+
+def test_language_model_counts_and_probabilities(spark):
+    """Base scores and known tokens by plain counting, and probabilities that add up to 1 over all next units."""
+    from ridelens.llm import language_model as lm
+
+    texts = [(i, t) for i, t in enumerate(_texts())]
+    docs = spark.createDataFrame([*texts, texts[3], (None, "one ONE"), (4, "another text")], "doc_id bigint, text string")
+    found = score_texts(docs, F.coalesce(F.col("doc_id"), F.lit(0)) % 5 == 1).collect()
+    lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    rows = [(i, [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(lower)), ""]) for i, t in map(tuple, docs.collect())]
+    counts = {}
+    for word in itertools.chain(*(words for i, words in rows if (i or 0) % 5 != 1)):
+        counts[word] = counts.get(word, 0) + 1
+    total = sum(counts.values())
+    expected = [(i, len(words), sum(w in counts for w in words),
+                 round(sum(np.log10((counts.get(w, 0) + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in words), 4))
+                for i, words in rows]
+    assert sorted(((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 4)) for r in found), key=str) == sorted(expected, key=str)
+    assert all(r.train_tokens == total and r.score < 0 for r in found)
+
+    frequency = np.random.default_rng(1).dirichlet(np.ones(lm.UNITS))
+    trainer = lm.Trainer(lm.LogBilinear.start(frequency), frequency, rate=0.1)
+    trainer.learn(np.random.default_rng(2).integers(0, 300, 50_000).astype(np.uint16))
+    sequences = [np.array([7, 9, unit, 0], np.uint16) for unit in range(lm.UNITS)]
+    next_ones = trainer.model.log10(np.concatenate(sequences)).reshape(-1, 4)[:, 2]
+    assert np.isclose((10 ** next_ones).sum(), 1, atol=1e-3)
+
+
+def test_language_model_without_texts(spark, empty):
+    assert score_texts(empty, F.lit(False)).count() == 0
