@@ -115,6 +115,7 @@ QUERIES.update({
     "station_demand_forecast": fleet.station_demand_forecast,
     "station_code_crosswalk": station_codes.station_code_crosswalk,
     "monthly_figures_by_delivery": records.monthly_figures_by_delivery,
+    "delivery_drift_check": records.delivery_drift_check,
     "rider_difference_intervals": riders.rider_difference_intervals,
     "rides_taken_together": riders.rides_taken_together,
     "overnight_rebalancing_plan": stations.overnight_rebalancing_plan,
@@ -124,4 +125,5 @@ QUERIES.update({
     "service_areas": riders.service_areas,
     "station_demand_breaks": stations.station_demand_breaks,
     "similar_station_names": stations.similar_station_names,
+    "station_usage_patterns": stations.station_usage_patterns,
 })

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ridelens.columns import TRIP_COLUMNS
 from ridelens.functions import wall_clock_micros
 from ridelens.operators.dedupe import drop_exact_repeats, file_month, latest_per_ride, merge_latest_into
+from ridelens.operators.drift import column_drift
 from ridelens.plans import pipeline
 from ridelens.session import table_location, write_table
 
@@ -94,3 +95,11 @@ def monthly_figures_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame
     return totals.where(F.col("rides") > 0).crossJoin(F.broadcast(deliveries)).select(
         F.explode(unchanged).alias("delivery"), *group, "rides",
         (F.col("time").cast("double") / F.lit(60_000_000.0)).alias("ride_minutes"))
+
+
+def delivery_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each monthly delivery against all earlier ones, column by column: gaps, new codes or names, and shifted values."""
+    return column_drift(
+        pipeline.enriched(spark, data_dir).withColumn("delivery", file_month()), "delivery",
+        ["rideable_type", "member_casual", "start_station_name", "start_station_id", "end_station_name", "end_station_id"],
+        ["start_lat", "start_lng", "end_lat", "end_lng", "used_time"])

@@ -1,20 +1,22 @@
-"""Reports that keep stations in service: bikes to carry overnight, silences, changes of demand, and doubtful names."""
+"""Reports on single stations: bikes to carry overnight, silences, changes and patterns of demand, and doubtful names."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.columns import EARTH_RADIUS_M
+from ridelens.columns import CASUAL, EARTH_RADIUS_M
 from ridelens.operators.breaks import level_periods
 from ridelens.operators.dedupe import current_rides
 from ridelens.operators.misspellings import close_spellings
 from ridelens.operators.silences import unlikely_silences
 from ridelens.operators.transport import cheapest_transport
+from ridelens.operators.weekly_patterns import HOURS, first_shares, fit_profiles, hourly_grid, of_first
 from ridelens.plans import pipeline
 from ridelens.plans.station_codes import located_codes, plain_name
 from ridelens.session import write_table
@@ -99,6 +101,38 @@ def station_demand_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
         periods, "start_station_name string, first_week date, last_week date, trips bigint, mean_share double")
 
 
+def station_usage_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per start station, the share of its rides that follow the commuting pattern of the week, and whose rides these are.
+
+    The two patterns are learnt from all stations; the one that starts from working days is
+    called commuting, the one that starts from weekends leisure. ``casual_commuting_rides`` is the expected number of
+    casual riders' rides in the commuting pattern, the ones a membership would suit.
+    """
+    hour = (F.weekday("started_at") * 24 + F.hour("started_at")).alias("hour")
+    hourly = pipeline.cleaned(spark, data_dir).groupBy("start_station_name", hour).agg(
+        F.count(F.lit(1)).alias("rides"), F.count_if(F.col("member_casual") == CASUAL).alias("casual"))
+    # At most 168 hours per station.
+    listed = F.collect_list(F.struct("hour", "rides", "casual"))
+    places = write_table(hourly.groupBy("start_station_name").agg(listed.alias("week")).select(
+        "start_station_name", F.col("week.hour").alias("hours"), F.col("week.rides").alias("counts"),
+        F.col("week.casual").alias("casual")), spark, "station_hours")
+    weekend = np.arange(HOURS) >= 5 * 24
+    profiles, _ = fit_profiles(places, np.stack([np.where(weekend, 1.0, 4.0), np.where(weekend, 4.0, 1.0)]))
+
+    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rides, casual = (hourly_grid(batch["hours"], batch[c]) for c in ("counts", "casual"))
+            commuting = first_shares(rides, profiles)
+            yield pa.RecordBatch.from_pydict({
+                "start_station_name": batch["start_station_name"], "rides": rides.sum(axis=1).astype(np.int64),
+                "commuting_share": commuting, "leisure_share": 1 - commuting,
+                "casual_rides": casual.sum(axis=1).astype(np.int64),
+                "casual_commuting_rides": (casual * of_first(commuting, profiles)).sum(axis=1)})
+
+    return places.mapInArrow(shares, "start_station_name string, rides bigint, commuting_share double, leisure_share double, "
+                                     "casual_rides bigint, casual_commuting_rides double")
+
+
 def similar_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of station names at most two edits apart, which may be one station spelt in two ways."""
     ends = F.array(*[F.struct(F.col(f"{end}_station_name").alias("name"), F.col(f"{end}_station_id").alias("code"))
