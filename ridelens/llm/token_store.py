@@ -35,6 +35,8 @@ from ridelens.llm.words import mix
 MANIFEST = ("ids_file string, index_file string, first_key bigint, last_key bigint, documents bigint, "
             "tokens bigint, id_bytes bigint")
 READ_BYTES = 4 << 20
+# Stored ids, in bytes, that one task reads back.
+TASK_BYTES = 16 << 20
 
 
 class PerfectHash:
@@ -212,12 +214,15 @@ def read_token_store(manifest: DataFrame, keys: DataFrame) -> DataFrame:
 
     ``start`` counts the ids of all documents before this one; ``ids`` are
     little-endian unsigned 32-bit integers. The manifest is one short row per
-    shard, not per document, and goes to every task.
+    shard, not per document, and goes to every task. The keys are short beside the ids,
+    so the number of tasks follows from the bytes that they will fetch.
     """
     shards, start = [], 0
     for row in manifest.orderBy("first_key").collect():
         shards.append(row.asDict() | {"start": start})
         start += row["tokens"]
     wanted = keys.select(F.col("doc_id").cast("bigint")).where(F.col("doc_id").isNotNull() & F.lit(bool(shards)))
-    wanted = wanted.distinct().repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    share = min(1.0, wanted.count() / sum(s["documents"] for s in shards)) if shards else 0
+    tasks = int(share * sum(s["tokens"] * s["id_bytes"] for s in shards)) // TASK_BYTES + 1
+    wanted = wanted.distinct().repartitionByRange(tasks, "doc_id").sortWithinPartitions("doc_id")
     return wanted.mapInArrow(_look_up(shards), "doc_id bigint, start bigint, ids binary")

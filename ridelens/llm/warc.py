@@ -32,6 +32,8 @@ INDEX = ("page_id bigint, url string, payload_digest string, record_type string,
 RECORDS = ("page_id bigint, url string, payload_digest string, record_type string, refers_to bigint, "
            "payload_bytes bigint, payload binary")
 READ_BYTES = 8 << 20
+# Stored bytes that one task reads back.
+TASK_BYTES = 16 << 20
 FILE_BYTES = 1 << 30
 # Digits of the base-32 numbers that conv() writes, and of RFC 4648 base 32.
 CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
@@ -166,7 +168,9 @@ def read_records(selected: DataFrame) -> DataFrame:
     """The records at the selected index rows, each checked against its digest.
 
     ``payload`` is null for revisits; ``payload_bytes`` and ``payload_digest``
-    describe the full payload for both kinds.
+    describe the full payload for both kinds. The index is short beside the records,
+    so the number of tasks follows from the bytes that it points to.
     """
     places = selected.select("file", "offset", "length")
-    return places.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset").mapInArrow(_fetch, RECORDS)
+    tasks = (places.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + 1
+    return places.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset").mapInArrow(_fetch, RECORDS)
