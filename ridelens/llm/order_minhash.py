@@ -10,6 +10,8 @@ plain MinHash.
 Everything is an expression of Spark's own array functions. Arrays hold whole
 numbers into which hash and position are packed, so that sorting them is cheap.
 
+In scripts written without spaces every character counts as a word.
+
 Defined cases: a null text is empty; texts without words have an empty
 fingerprint, and a likeness of 1 to each other and 0 to any other text; texts
 of fewer than ``k`` words have one shorter k-mer.
@@ -20,6 +22,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Between words: white space, or either side of a character of a script without spaces.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+WORD_BREAK = rf"\s+|(?<={UNSPACED})|(?={UNSPACED})"
 K = 3
 PER_BIN = 2
 # 2**6 bins. Packed numbers hold 36 bits of hash, of which the first 6 name the bin, above 27 bits of position.
@@ -92,7 +97,7 @@ def _marks(smallest: Column, per_bin: int) -> Column:
 
 def order_minhash(text: Column, k: int = K, per_bin: int = PER_BIN) -> Column:
     """The fingerprint of a text as a sorted array of numbers, at most one for each bin."""
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda w: w != "")
+    words = F.filter(F.split(F.coalesce(text, F.lit("")), WORD_BREAK), lambda w: w != "")
     return _with(words, lambda w: F.when(F.size(w) == 0, F.array().cast("array<int>")).otherwise(
         _with(_kmers(w, k), lambda kmers: _with(_smallest(kmers, per_bin), lambda s: _marks(s, per_bin)))))
 
