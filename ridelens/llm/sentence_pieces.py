@@ -32,6 +32,7 @@ from ridelens.llm.words import as_texts, slices
 
 SPACE = "▁"
 CACHED_WORDS = 150_000
+CACHED_PAIRS = 300_000
 SLICE_BYTES = 6 << 20  # the more words are sorted at once, the longer the prefixes they share
 UNIGRAM, MERGES = 1, 2
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
@@ -90,6 +91,8 @@ class Segmenter:
                     break
                 i = -best[1]
                 parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            if len(self.beside) >= CACHED_PAIRS:
+                self.beside.clear()
             known = self.beside[left, right] = parts == [left, right]
         return known
 

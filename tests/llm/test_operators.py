@@ -12,8 +12,10 @@ import re
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
+from ridelens.llm import sentence_pieces, token_store, warc
 from ridelens.llm.language_model import score_texts
 from ridelens.llm.line_windows import remove_repeated_lines
 from ridelens.llm.order_minhash import as_text, likeness, order_minhash
@@ -157,6 +159,16 @@ def test_archives_give_back_pages(spark, tmp_path):
     assert read_records(write_archives(pages.limit(0), str(tmp_path / "b"))).count() == 0
 
 
+def test_stored_bytes_set_the_number_of_reading_tasks(spark, docs, tmp_path, monkeypatch):
+    index = write_archives(docs.select(F.col("doc_id").alias("page_id"), F.lit("u").alias("url"), F.col("text").alias("html")),
+                           str(tmp_path / "archives"))
+    manifest = write_token_store(docs, str(tmp_path / "store"), TOKENIZER, end_id=2)
+    for module, read in ((warc, lambda: read_records(index)), (token_store, lambda: read_token_store(manifest, docs))):
+        assert read().rdd.getNumPartitions() == 1
+        monkeypatch.setattr(module, "TASK_BYTES", 4000)
+        assert read().rdd.getNumPartitions() > 3 and read().count() == len(_texts())
+
+
 def test_top_products_equal_brute_force(spark):
     random_ = np.random.default_rng(0)
     vectors = {i: random_.normal(size=8).round(1).tolist() for i in range(1500)}
@@ -182,6 +194,41 @@ def test_fingerprints_follow_order_and_edits(docs):
     assert len({r.f for r in same if r.text == _texts()[3]}) == 1
 
 
+def _plain_fingerprint(words):
+    """The 64 bins worked out one after the other, with the hash that Spark uses."""
+    def hashed(*values):
+        seed = 42
+        for v in values:
+            seed = xxhash.xxh64_intdigest(v, seed)
+        return seed
+
+    seen, bins = {}, {}
+    for i in range(max(len(words) - 2, 1) if words else 0):
+        kmer = hashed(*[w.encode() for w in words[i:i + 3]]) >> 28
+        seen[kmer] = seen.get(kmer, -1) + 1
+        element = hashed(kmer.to_bytes(8, "little"), seen[kmer].to_bytes(4, "little")) >> 28
+        bins.setdefault(element >> 30, []).append((element, i))
+    marks = []
+    for number, elements in sorted(bins.items()):
+        in_text = sorted(sorted(elements)[:2], key=lambda e: e[1])
+        marks.append(number << 18 | hashed(*[e.to_bytes(8, "little") for e, _ in in_text]) >> 46)
+    return marks
+
+
+def test_fingerprints_equal_plain_ones(spark, docs, empty):
+    texts = [*_texts(), "a b " * 300, "大きな書店で 買う book"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    for text, marks in rows.select("text", order_minhash(F.col("text"))).collect():
+        assert marks == _plain_fingerprint(re.findall("[\u3040-\u30ff\u4e00-\u9fff]|[^\\s\u3040-\u30ff\u4e00-\u9fff]+", text or "", re.A))
+    assert empty.select(order_minhash(F.col("text"))).count() == 0
+
+
+def test_fingerprints_of_texts_without_spaces_bear_a_changed_character(spark):
+    text = "".join(chr(0x4E00 + x) for x in np.random.default_rng(3).integers(0, 3000, 2000))
+    a, b = order_minhash(F.col("a")), order_minhash(F.col("b"))
+    assert spark.createDataFrame([(text, text[:900] + "一" + text[901:])], "a string, b string").select(likeness(a, b)).first()[0] > 0.9
+
+
 def test_pieces_equal_the_library_and_decode(docs, empty):
     import sentencepiece
 
@@ -193,6 +240,16 @@ def test_pieces_equal_the_library_and_decode(docs, empty):
     assert encode_pieces(empty, PIECES).count() == 0
 
 
+def test_piece_memory_is_bounded(monkeypatch):
+    monkeypatch.setattr(sentence_pieces, "CACHED_PAIRS", 50)
+    segmenter = sentence_pieces.Segmenter(sentence_pieces.Pieces(PIECES))
+    fresh = [sentence_pieces.Segmenter(segmenter.pieces).segment(w) for w in ("▁" + "reiteration", "▁" + "reiterates")]
+    assert [segmenter.segment(w) for w in ("▁reiteration", "▁reiterates")] == fresh
+    for word in (_texts()[0] + " " + _texts()[1]).split():
+        segmenter.segment("▁" + word)
+        assert 0 < len(segmenter.beside) <= 50
+
+
 def test_quality_model_tells_held_out_grades(spark, empty):
     pick = random.Random(2)
     words = [f"word{i}" for i in range(300)]
