@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.llm.storage import locate, make_folder, new_file
-from ridelens.llm.tokenizing import TextEncoder, binary_rows
+from ridelens.llm.tokenizing import binary_rows, shared_encoder
 from ridelens.llm.words import mix
 
 MANIFEST = ("ids_file string, index_file string, first_key bigint, last_key bigint, documents bigint, "
@@ -125,7 +125,7 @@ class ShardIndex:
 
 def _write_shards(folder: str, tokenizer_path: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_path, end_id)
+        encoder = shared_encoder(tokenizer_path, end_id)
         kind = np.dtype("<u2" if encoder.tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else "<u4")
         ids_file, index_file = new_file(folder, ".ids"), new_file(folder, ".index")
         keys, lengths, out = [], [], None

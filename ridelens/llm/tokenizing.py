@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -113,6 +114,12 @@ class TextEncoder:
             yield start, stop, got
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(path: str, end_id: int | None = None) -> TextEncoder:
+    """One encoder for all tasks that a Python worker runs one after the other, so words are not encoded anew in each."""
+    return TextEncoder(path, end_id)
+
+
 def binary_rows(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Consecutive runs of a numpy array as one Arrow row of bytes each."""
     values = np.ascontiguousarray(values)
