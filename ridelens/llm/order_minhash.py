@@ -22,9 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Between words: white space, or either side of a character of a script without spaces.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
-WORD_BREAK = rf"\s+|(?<={UNSPACED})|(?={UNSPACED})"
+# Characters of scripts written without spaces: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])"
 K = 3
 PER_BIN = 2
 # 2**6 bins. Packed numbers hold 36 bits of hash, of which the first 6 name the bin, above 27 bits of position.
@@ -97,7 +96,8 @@ def _marks(smallest: Column, per_bin: int) -> Column:
 
 def order_minhash(text: Column, k: int = K, per_bin: int = PER_BIN) -> Column:
     """The fingerprint of a text as a sorted array of numbers, at most one for each bin."""
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), WORD_BREAK), lambda w: w != "")
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), UNSPACED, " $1 ")
+    words = F.filter(F.split(spaced, r"\s+"), lambda w: w != "")
     return _with(words, lambda w: F.when(F.size(w) == 0, F.array().cast("array<int>")).otherwise(
         _with(_kmers(w, k), lambda kmers: _with(_smallest(kmers, per_bin), lambda s: _marks(s, per_bin)))))
 
