@@ -32,7 +32,7 @@ from ridelens.llm.words import as_texts, slices
 
 SPACE = "▁"
 CACHED_WORDS = 150_000
-CACHED_PAIRS = 300_000
+CACHED_PAIRS = 1_000_000
 SLICE_BYTES = 6 << 20  # the more words are sorted at once, the longer the prefixes they share
 UNIGRAM, MERGES = 1, 2
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
