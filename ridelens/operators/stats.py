@@ -9,7 +9,7 @@ Tukey hinges have no built-in. They are found from a running count over
 the distinct values of each group, so a window never holds raw rows.
 
 Values that hardly repeat, such as distances, would make those maps grow
-with the rows. ``binned_median`` finds their exact median from counts per bin.
+with the rows. ``binned_summary`` finds their exact median from counts per bin.
 """
 
 from __future__ import annotations
@@ -74,35 +74,53 @@ def counts_with_hinges(df: DataFrame, keys: Sequence[str], value: str) -> DataFr
     )
 
 
-def binned_median(df: DataFrame, keys: Sequence[str], value: str, width: float) -> DataFrame:
-    """Exact median of ``value`` per group, for values that hardly repeat.
+def binned_summary(df: DataFrame, keys: Sequence[str], value: str, width: float) -> DataFrame:
+    """Per group: ``rows``, its non-null ``values``, and their ``mean``, exact ``median``, ``maximum`` and ``zeros``.
 
-    Rows are counted per bin of ``width``; the bins that hold the middle
-    ranks are known from these counts, and only their values are ranked. The
-    first pass keeps one count per bin, the second a narrow slice of the rows.
-    ``keys`` are categories: one row for each of their combinations is broadcast.
-    Groups without a value are left out.
+    For values that hardly repeat. Rows are counted per bin of ``width``; the
+    bins that hold the middle ranks are known from these counts, and only their
+    values are ranked. The first pass over ``df`` keeps one row per bin, the
+    second a narrow slice of the rows. ``keys`` are categories: one row for each
+    of their combinations is broadcast. A group without a value has a null
+    mean, median and maximum.
     """
-    binned = df.where(F.col(value).isNotNull()).select(
-        *keys, F.col(value).alias("_value"), F.floor(F.col(value) / F.lit(width)).alias("_bin"))
+    found = F.col("_value")
+    binned = df.select(*keys, F.col(value).alias("_value"), F.floor(F.col(value) / F.lit(width)).alias("_bin"))
     group = Window.partitionBy(*keys)
-    bins = binned.groupBy(*keys, "_bin").agg(F.count(F.lit(1)).alias("_rows")).select(
+    bins = binned.groupBy(*keys, "_bin").agg(
+        F.count(F.lit(1)).alias("rows"), F.count(found).alias("values"), F.sum(found).alias("sum"),
+        F.max(found).alias("maximum"), F.count_if(found == 0).alias("zeros"))
+    # Rows without a value are a bin of their own, which comes first and counts nothing.
+    located = bins.select(
         "*",
-        F.sum("_rows").over(group.orderBy("_bin")).alias("_through"),
-        F.floor((F.sum("_rows").over(group) + 1) / 2).alias("_low"),
-        F.floor(F.sum("_rows").over(group) / 2 + 1).alias("_high"),
+        F.sum("values").over(group.orderBy("_bin")).alias("_through"),
+        F.floor((F.sum("values").over(group) + 1) / 2).alias("_low"),
+        F.floor(F.sum("values").over(group) / 2 + 1).alias("_high"),
     )
-    below = F.col("_through") - F.col("_rows")
-    middle = bins.where((F.col("_through") >= F.col("_low")) & (below < F.col("_high"))).groupBy(
-        *[F.col(k).alias(f"_of_{k}") for k in keys]).agg(
-        F.min("_bin").alias("_first"), F.max("_bin").alias("_last"), F.min(below).alias("_below"),
-        F.first("_low").alias("_low"), F.first("_high").alias("_high"))
-    inside = F.col("_bin").between(F.col("_first"), F.col("_last"))
+    below = F.col("_through") - F.col("values")
+    middle = (F.col("_through") >= F.col("_low")) & (below < F.col("_high")) & F.col("_bin").isNotNull()
+    totals = F.struct(
+        F.sum("rows").alias("rows"), F.sum("values").alias("values"),
+        F.try_divide(F.sum("sum"), F.sum("values")).alias("mean"), F.max("maximum").alias("maximum"),
+        F.sum("zeros").alias("zeros"), F.min(F.when(middle, below)).alias("below"),
+        F.first("_low").alias("low"), F.first("_high").alias("high"))
+    groups = located.groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys]).agg(
+        totals.alias("_total"), F.min(F.when(middle, F.col("_bin"))).alias("_first"),
+        F.max(F.when(middle, F.col("_bin"))).alias("_last"))
+    # A group without a value keeps its rows, which are one row after counting.
+    inside = F.coalesce(F.col("_bin").between(F.col("_first"), F.col("_last")), F.col("_total.values") == 0)
     for k in keys:
         inside = inside & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
-    values = binned.join(F.broadcast(middle), inside).groupBy(*keys, "_value", "_below", "_low", "_high").agg(
-        F.count(F.lit(1)).alias("_rows"))
-    rank = F.col("_below") + F.sum("_rows").over(group.orderBy("_value"))
-    return values.withColumn("_rank", rank).groupBy(*keys).agg(
-        ((F.min(F.when(F.col("_rank") >= F.col("_low"), F.col("_value")))
-          + F.min(F.when(F.col("_rank") >= F.col("_high"), F.col("_value")))) / 2).alias("median"))
+    ranked = binned.join(F.broadcast(groups), inside).groupBy(*keys, "_value", "_total").agg(
+        F.count(found).alias("_rows"))
+    rank = F.col("_total.below") + F.sum("_rows").over(group.orderBy("_value"))
+    ends = ranked.withColumn("_rank", rank).groupBy(*keys, "_total").agg(
+        ((F.min(F.when(F.col("_rank") >= F.col("_total.low"), found))
+          + F.min(F.when(F.col("_rank") >= F.col("_total.high"), found))) / 2).alias("median"))
+    return ends.select(*keys, *[f"_total.{c}" for c in ("rows", "values", "mean")], "median",
+                       "_total.maximum", "_total.zeros")
+
+
+def binned_median(df: DataFrame, keys: Sequence[str], value: str, width: float) -> DataFrame:
+    """Exact ``median`` of ``value`` per group, as ``binned_summary`` finds it, without groups that have no value."""
+    return binned_summary(df.where(F.col(value).isNotNull()), keys, value, width).select(*keys, "median")

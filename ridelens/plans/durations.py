@@ -13,7 +13,7 @@ from ridelens.functions import month_abbr, percent_label, rounded_share, shortes
 from ridelens.operators.histogram import centred_histogram
 from ridelens.operators.outliers import box_stats, flag_outside, hinge_fences, outside_fences, quartile_fences
 from ridelens.operators.shares import grouped_counts, rank_within
-from ridelens.operators.stats import binned_median, summary_stats
+from ridelens.operators.stats import binned_summary, summary_stats
 from ridelens.plans.pipeline import cleaned
 
 BIKE_RIDER = ["rideable_type", "member_casual"]
@@ -163,19 +163,10 @@ def hinge_outliers_all_segments(spark: SparkSession, data_dir: str) -> DataFrame
 def distance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bike and rider type: trips, trips with a distance, mean, median and max metres, zero-length trips.
 
-    Nearly every ride has a distance of its own, so the median is found from counts per metre.
+    Nearly every ride has a distance of its own, so everything comes from counts per metre.
     """
-    d = F.col("distance")
-    trips = cleaned(spark, data_dir)
-    medians = binned_median(trips, BIKE_RIDER, "distance", width=1.0)
-    summary = trips.groupBy(*BIKE_RIDER).agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.count(d).alias("with_distance"),
-        F.avg(d).alias("mean_distance"),
-        F.max(d).alias("max_distance"),
-        F.count(F.when(d == 0, F.lit(1))).alias("zero_distance"),
-    )
-    return summary.join(medians, BIKE_RIDER, "left").select(
-        *BIKE_RIDER, "trips", "with_distance", "mean_distance", F.col("median").alias("median_distance"),
-        "max_distance", "zero_distance",
-    )
+    found = binned_summary(cleaned(spark, data_dir), BIKE_RIDER, "distance", width=1.0)
+    return found.select(
+        *BIKE_RIDER, F.col("rows").alias("trips"), F.col("values").alias("with_distance"),
+        F.col("mean").alias("mean_distance"), F.col("median").alias("median_distance"),
+        F.col("maximum").alias("max_distance"), F.col("zeros").alias("zero_distance"))
