@@ -123,6 +123,7 @@ QUERIES.update({
     "stream_quiet_station_alerts": streams.stream_quiet_station_alerts,
     "same_route_rider_gap": riders.same_route_rider_gap,
     "service_areas": riders.service_areas,
+    "hub_stations": riders.hub_stations,
     "station_demand_breaks": stations.station_demand_breaks,
     "similar_station_names": stations.similar_station_names,
     "station_usage_patterns": stations.station_usage_patterns,

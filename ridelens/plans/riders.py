@@ -12,6 +12,7 @@ from ridelens.functions import weekday_name
 from ridelens.operators.communities import find_areas, modularity
 from ridelens.operators.companions import rides_with_companions
 from ridelens.operators.dedupe import current_rides
+from ridelens.operators.hubs import walk_shares
 from ridelens.operators.median_intervals import median_difference_intervals
 from ridelens.plans import pipeline
 
@@ -83,11 +84,21 @@ def same_route_rider_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return total.where("casual_rides > 0")
 
 
-def _areas(table: pa.Table) -> pa.Table:
-    """The areas of one rider type, named after their first station."""
+def _route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _known_routes(spark, data_dir).groupBy("member_casual", "start_station_name", "end_station_name").agg(
+        F.count(F.lit(1)).alias("rides"))
+
+
+def _numbered_stations(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The station names of routes, ascending, and the number of each route's start and end among them."""
     ends = pa.chunked_array([*table["start_station_name"].chunks, *table["end_station_name"].chunks])
     names, places = np.unique(ends.to_numpy(), return_inverse=True)
-    start, end = places.reshape(2, -1)
+    return names, *places.reshape(2, -1)
+
+
+def _areas(table: pa.Table) -> pa.Table:
+    """The areas of one rider type, named after their first station."""
+    names, start, end = _numbered_stations(table)
     traffic = np.zeros((len(names), len(names)))
     np.add.at(traffic, (start, end), table["rides"].to_numpy())
     traffic = (traffic + traffic.T) / (2 * traffic.sum())
@@ -105,7 +116,30 @@ def service_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     Rides become counts per route, so a rider type's network, which one task
     divides, grows with the number of stations and not with the rides.
     """
-    routes = _known_routes(spark, data_dir).groupBy("member_casual", "start_station_name", "end_station_name").agg(
-        F.count(F.lit(1)).alias("rides"))
-    return routes.groupBy("member_casual").applyInArrow(
+    return _route_counts(spark, data_dir).groupBy("member_casual").applyInArrow(
         _areas, "member_casual string, station_name string, area string, modularity double")
+
+
+def _hubs(table: pa.Table) -> pa.Table:
+    """The stations of one rider type with their share of an endless ride's stops."""
+    names, start, end = _numbered_stations(table)
+    rides = table["rides"].to_numpy()
+    return pa.table({
+        "member_casual": pa.repeat(table["member_casual"][0], len(names)), "station_name": pa.array(names, pa.string()),
+        "departures": np.bincount(start, rides, len(names)).astype(np.int64),
+        "arrivals": np.bincount(end, rides, len(names)).astype(np.int64),
+        "stop_share": walk_shares(start, end, rides, len(names))})
+
+
+def hub_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations ranked, per rider type, by how often someone who rides on and on would stop there.
+
+    A station counts for more when it is reached from busy stations, so hubs of
+    the network stand out from stations with many rides to and fro. As for the
+    areas, one task holds a rider type's counts per route, not its rides.
+    """
+    stops = _route_counts(spark, data_dir).groupBy("member_casual").applyInArrow(
+        _hubs, "member_casual string, station_name string, departures bigint, arrivals bigint, stop_share double")
+    # Shares that differ by rounding alone are ties.
+    order = Window.partitionBy("member_casual").orderBy(F.round("stop_share", 10).desc(), "station_name")
+    return stops.withColumn("place", F.row_number().over(order))

@@ -8,6 +8,7 @@ import numpy as np
 
 from ridelens.operators.communities import find_areas, modularity
 from ridelens.operators.companions import rides_with_companions
+from ridelens.operators.hubs import walk_shares
 from ridelens.operators.median_intervals import median_difference_intervals, redrawn_medians
 from ridelens.plans import pipeline, riders
 
@@ -114,3 +115,39 @@ def test_service_areas_name_their_first_station(spark, sf001):
         inside = sum(area[a] == area[b] for a, b in routes) / len(routes)
         reached = {r.modularity for r in rows if r.member_casual == rider}
         assert len(reached) == 1 and np.isclose(reached.pop(), inside - sum(x * x for x in ends.values()))
+
+
+def _dense_shares(rides: np.ndarray) -> np.ndarray:
+    """Where a random walk over a matrix of rides stops, as the solution of linear equations."""
+    n = len(rides)
+    leaving = rides.sum(axis=1, keepdims=True)
+    step = np.where(leaving > 0, 0.85 * rides / np.maximum(leaving, 1) + 0.15 / n, 1 / n)
+    return np.linalg.solve(np.vstack([(step.T - np.eye(n))[:-1], np.ones(n)]), np.eye(n)[-1])
+
+
+def test_walk_shares_equal_the_dense_solution():
+    """Also with a station that no ride leaves, one that none reaches, and rides back to their start."""
+    pick = np.random.default_rng(5)
+    rides = pick.poisson(0.7, (30, 30)).astype(float)
+    rides[4], rides[:, 9], rides[2, 2] = 0, 0, 50
+    start, end = np.nonzero(rides)
+    found = walk_shares(start, end, rides[start, end], 30)
+    assert np.allclose(found, _dense_shares(rides), atol=1e-10) and np.isclose(found.sum(), 1)
+    assert np.allclose(walk_shares(np.array([0]), np.array([0]), np.array([3]), 1), 1)
+
+
+def test_hub_stations_rank_every_station_of_a_rider_type(spark, sf001):
+    rows = riders.hub_stations(spark, sf001).collect()
+    trips = pipeline.cleaned(spark, sf001).where("end_station_name != 'E_station'").select(
+        "member_casual", "start_station_name", "end_station_name").collect()
+    for rider in ("member", "casual"):
+        hubs = sorted((r for r in rows if r.member_casual == rider), key=lambda r: r.place)
+        number = {r.station_name: i for i, r in enumerate(hubs)}
+        rides = np.zeros((len(hubs), len(hubs)))
+        for _, start, end in (t for t in trips if t[0] == rider):
+            rides[number[start], number[end]] += 1
+        assert [r.place for r in hubs] == list(range(1, len(hubs) + 1))
+        assert np.array_equal(rides.sum(axis=1), [r.departures for r in hubs])
+        assert np.array_equal(rides.sum(axis=0), [r.arrivals for r in hubs])
+        shares = np.array([r.stop_share for r in hubs])
+        assert np.allclose(shares, _dense_shares(rides), atol=1e-10) and (np.diff(shares) < 1e-9).all()
