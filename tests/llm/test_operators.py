@@ -6,6 +6,7 @@ All texts, vectors and pages are made up for the tests.
 import base64
 import hashlib
 import itertools
+import math
 import os
 import random
 import re
@@ -183,6 +184,27 @@ def test_top_products_equal_brute_force(spark):
     assert found == expected
 
 
+def _best(rows, k):
+    """Every hundredth vector's best others in whole numbers of any size, held within 64 bits; each query counts once."""
+    whole = [(i, [math.floor(1024 * float(np.float32(x))) for x in v]) for i, v in rows]
+    found = []
+    for q, a in sorted({(i, tuple(v)) for i, v in whole if i % 100 == 0}):
+        scores = [(-min(max(sum(x * y for x, y in zip(a, b)), -2**63), 2**63 - 1), i) for i, b in whole if i != q]
+        found += [(q, rank, i, -s) for rank, (s, i) in enumerate(sorted(scores)[:k], 1)]
+    return sorted(found)
+
+
+def test_top_products_of_repeated_rows_and_huge_numbers(spark):
+    """Made-up vectors; queries come twice, as the same or another vector, and scores pass 2**53 and 2**63."""
+    random_ = np.random.default_rng(4)
+    rows = [(i, random_.normal(size=8).tolist()) for i in range(900)]
+    repeated = rows + [rows[100], rows[100], rows[7], (200, rows[5][1])]
+    mixed = [(i, [x * 10.0 ** (i % 11) for x in v]) for i, v in rows] + [(900, [-1e30] * 8), (901, [1e38] + [0.0] * 7)]
+    for case in (repeated, mixed):
+        df = spark.createDataFrame(case, "vec_id bigint, embedding array<float>").repartition(3)
+        assert sorted(tuple(r) for r in top_products(df, df.where("vec_id % 100 = 0"), k=5).collect()) == _best(case, 5)
+
+
 def test_fingerprints_follow_order_and_edits(docs):
     words = [f"w{i}" for i in range(200)]
     texts = [" ".join(words), " ".join(words[:190] + ["new"]), " ".join(words[100:] + words[:100]), " ".join(words[::-1]), "", None]
