@@ -65,7 +65,10 @@ def overnight_rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     ends = F.array(F.struct(F.col("end_station_id").alias("station_code"), F.col("rides").alias("change")),
                    F.struct(F.col("start_station_id").alias("station_code"), (-F.col("rides")).alias("change")))
     drift = routes.select("night", F.inline(ends)).groupBy("night", "station_code").agg(F.sum("change").alias("surplus"))
-    return drift.where("surplus != 0").join(codes, "station_code").groupBy("night").applyInArrow(
+    # Nights are few bytes and much work. A stated number of parts keeps Spark from putting them all into one task.
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    nights = drift.where("surplus != 0").join(codes, "station_code").repartition(parts, "night")
+    return nights.groupBy("night").applyInArrow(
         _moves, "night date, from_station_code string, to_station_code string, bikes bigint, distance_m double")
 
 

@@ -2,9 +2,11 @@
 
 import datetime
 import itertools
+import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ridelens.columns import TRIP_SCHEMA
 from ridelens.operators.breaks import level_periods
@@ -47,6 +49,37 @@ def test_transport_moves_many_bikes_at_once():
     assert np.diag(step).min() > -1e-9
 
 
+def test_transport_serves_hundreds_of_places_in_seconds():
+    """Made-up places at whole coordinates, so many ways cost the same; prices prove that no plan is cheaper."""
+    pick = np.random.default_rng(11)
+    points = pick.integers(0, 60, (1000, 2))
+    supply = pick.integers(0, 200, 500)
+    demand = pick.multinomial(supply.sum(), np.full(500, 1 / 500))
+    demand[0], demand[1] = 0, demand[0] + demand[1]
+    cost = np.abs(points[:500, None] - points[None, 500:]).sum(axis=2).astype(float)
+    begun = time.process_time()
+    sent = cheapest_transport(supply, demand, cost)
+    assert time.process_time() - begun < 2
+    assert (sent >= 0).all() and (sent.sum(axis=1) == supply).all() and (sent.sum(axis=0) == demand).all()
+    # Prices of takers by shortest ways through the moves in use; they settle only if no way round saves anything.
+    price = np.zeros(500)
+    for _ in range(500):
+        giver_price = np.where(sent > 0, cost - price, -np.inf).max(axis=1)
+        lower = np.minimum(price, (cost - giver_price[:, None]).min(axis=0))
+        if (lower == price).all():
+            break
+        price = lower
+    assert (lower == price).all()
+
+
+def test_nights_are_spread_over_tasks(spark, folder):
+    """Thirty nights with one ride each are not solved in one task."""
+    trips = [_trip(f"r{d}", f"2021-05-{d:02} 08:00:00", f"2021-05-{d:02} 08:20:00", "A", "B") for d in range(1, 31)]
+    plan = stations.overnight_rebalancing_plan(spark, folder(trips))
+    parts = [r.part for r in plan.select(F.spark_partition_id().alias("part")).collect()]
+    assert len(parts) == 30 and len(set(parts)) > 5
+
+
 def _trip(ride, start, end, a, b, file="202105-tripdata.csv"):
     at = datetime.datetime.fromisoformat
     where = {"A": 0.0, "B": 0.01, "C": 0.02, "D": None}
